@@ -52,9 +52,11 @@ def _stores(t: PosTables, p: ReportParams) -> DataFrame:
             .select(F.col("code").alias("store_code"), F.col("name").alias("branch")))
 
 
-def _shifts(t: PosTables, p: ReportParams, extra: tuple[str, ...] = ()) -> DataFrame:
+def _shifts(t: PosTables, p: ReportParams, extra: tuple[str, ...] = (),
+            distinct: bool = False) -> DataFrame:
     business_date = F.col("date").cast("date")
-    return (t.shift
+    shifts = t.shift.dropDuplicates() if distinct else t.shift
+    return (shifts
             .where((F.col("trangthai") == p.status)
                    & F.col("cuahang_id").isin(list(p.stores))
                    & business_date.between(F.lit(p.date_from), F.lit(p.date_to)))
@@ -63,15 +65,19 @@ def _shifts(t: PosTables, p: ReportParams, extra: tuple[str, ...] = ()) -> DataF
 
 
 def eligible_rows(t: PosTables, p: ReportParams = ReportParams(),
-                  shift_extra: tuple[str, ...] = ()) -> DataFrame:
-    """Bills x shifts x stores, all valid, in scope; keeps ``shift_id``."""
+                  shift_extra: tuple[str, ...] = (), distinct_shifts: bool = False) -> DataFrame:
+    """Bills x shifts x stores, all valid, in scope; keeps ``shift_id``.
+
+    With ``distinct_shifts`` repeated shift rows (identical copies) count once,
+    so each bill appears once; the report itself keeps the repeats.
+    """
     bills = (t.bill
              .where((F.col("trangthai") == p.status) & F.col("cuahang_id").isin(list(p.stores)))
              .select(F.col("id").alias("bill_id"), F.col("cuahang_id").alias("store_code"),
                      F.col("ca_id").alias("shift_id"), F.col("room_id").alias("room"),
                      "start", "finish", "guests", "sum", "total", "vat", "phuphi"))
     return (bills
-            .join(_shifts(t, p, shift_extra), ["store_code", "shift_id"])
+            .join(_shifts(t, p, shift_extra, distinct_shifts), ["store_code", "shift_id"])
             .join(_stores(t, p), "store_code"))
 
 
