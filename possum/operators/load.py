@@ -289,6 +289,20 @@ def load_table(store: RawStore, source: DataFrame, spec: TableSpec, run_ts: dt.d
         store.drop_staging(staging)
 
 
+def load_table_checked(store: RawStore, source: DataFrame, spec: TableSpec,
+                       run_ts: dt.datetime, **options) -> tuple:
+    """:func:`load_table`, also telling whether the target exists afterwards and
+    whether its stored version is the one it had before (nothing rewritten)."""
+    before = store.latest_version(spec.target)
+    result = load_table(store, source, spec, run_ts, **options)
+    after = store.latest_version(spec.target)
+    return result, after is not None, before == after
+
+
+EMPTY_RUN_COLUMNS = ("target string, rows_extracted bigint, merged boolean, "
+                     "exists_after boolean, unchanged boolean")
+
+
 class LoadRunError(RuntimeError):
     """A table of a multi-table run failed; ``results`` holds the finished ones."""
 

@@ -58,6 +58,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: st
     reader = (spark.read.format("jdbc")
               .option("url", url)
               .option("dbtable", table)
+              .option("preferTimestampNTZ", "true")
               .option("partitionColumn", partition_column)
               .option("lowerBound", str(lower_bound))
               .option("upperBound", str(upper_bound))
@@ -66,3 +67,28 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: st
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
+                properties: dict | None = None) -> tuple[int, int]:
+    """Smallest and largest value of ``column``, asked of the database in one query."""
+    reader = (spark.read.format("jdbc").option("url", url)
+              .option("query", f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}'))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    lo, hi = reader.load().first()
+    return (int(lo) if lo is not None else 0, int(hi) if hi is not None else 0)
+
+
+def read_jdbc_extract(spark: SparkSession, url: str, table: str, *, key: str = "id",
+                      num_partitions: int = 8, since: dt.datetime | None = None,
+                      cursor: str = "created_date", properties: dict | None = None) -> DataFrame:
+    """The loader's extract from a database table, read in key ranges in parallel.
+
+    With ``since`` the cursor filter is evaluated by the database.
+    """
+    lo, hi = jdbc_bounds(spark, url, table, key, properties)
+    df = read_jdbc(spark, url, table, partition_column=key, lower_bound=lo,
+                   upper_bound=max(hi, lo + 1), num_partitions=num_partitions,
+                   properties=properties)
+    return extract_incremental(df, since, cursor)
