@@ -86,3 +86,26 @@ def store_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def vat_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and VAT rate: bills, VAT and subtotal of valid bills."""
     return A.vat_rate_profile(read_table(spark, folder, "hoadon"))
+
+
+def product_name_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    """One display name per product from the names typed on lines."""
+    return A.product_name_canonical(read_table(spark, folder, "hoadon_chitiethanghoa"))
+
+
+def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs on at least 1% of bills, with support, confidence and lift."""
+    return A.basket_pairs(read_table(spark, folder, "hoadon_chitiethanghoa"))
+
+
+AUDIT_SEED = 20251021
+
+
+def bill_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 50 random report bills per store, fixed by the audit seed."""
+    return A.bill_audit_sample(_report(spark, folder), AUDIT_SEED)
+
+
+def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Store days far from the median of the same weekday's last eight weeks."""
+    return A.daily_revenue_anomalies(A.daily_store_revenue(_report(spark, folder)))

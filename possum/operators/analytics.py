@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from possum.config import ROOM_TIME_PRODUCT, PosTables, ReportParams
+from possum.config import ROOM_TIME_PRODUCT, VALID_STATUS, PosTables, ReportParams
 from possum.functions.text import nfc, tidy
 from possum.functions.timefns import hours_between, micros_between, month_start
 from possum.operators.report import MONEY, eligible_rows, report_rows
@@ -344,3 +344,105 @@ def vat_rate_profile(bill: DataFrame, status: int = 4) -> DataFrame:
             .groupBy(month_start("start").alias("month"), rate.alias("rate_pct"))
             .agg(F.count(F.lit(1)).alias("bills"), _money_sum("vat").alias("vat"),
                  _money_sum("sum").alias("subtotal")))
+
+
+# --- product names, baskets, samples and anomalies --------------------------------------
+
+
+def product_name_canonical(line: DataFrame) -> DataFrame:
+    """Per product: the tidy spelling on the most lines (ties: smallest), spellings, lines.
+
+    All lines count, any status, repeats included. Lines are counted per raw
+    spelling first, so the Unicode step runs once per distinct spelling.
+    """
+    spelled = (line.groupBy("hanghoa_id", "ten_hang")
+               .agg(F.count(F.lit(1)).alias("lines")))
+    named = (spelled.withColumn("name", tidy(F.col("ten_hang")))
+             .groupBy("hanghoa_id", "name")
+             .agg(F.sum("lines").alias("lines"), F.count("ten_hang").alias("spellings")))
+    best = F.min(F.struct(F.col("name").isNull().alias("missing"),
+                          (-F.col("lines")).alias("neg_lines"), F.col("name").alias("name")))
+    return (named.groupBy("hanghoa_id")
+            .agg(best["name"].alias("name"),
+                 F.sum("spellings").cast("bigint").alias("spellings"),
+                 F.sum("lines").cast("bigint").alias("lines")))
+
+
+def basket_pairs(line: DataFrame, min_support: float = 0.01,
+                 status: int = VALID_STATUS) -> DataFrame:
+    """Product pairs on at least ``min_support`` of bills: support, confidences, lift.
+
+    A pair can only reach the support if both of its products do, so baskets
+    are first cut down to frequent products (an exact pruning step). The
+    number of frequent products is at most ``1 / min_support`` times the
+    average basket size, which bounds the pairs any one bill can produce
+    whatever the data volume.
+    """
+    baskets = (line.where((F.col("trangthai") == status) & F.col("hanghoa_id").isNotNull())
+               .select("bill_id", "hanghoa_id").distinct())
+    total = baskets.select("bill_id").distinct().count()      # B, one number
+    floor = F.lit(min_support * total)
+    frequent = (baskets.groupBy("hanghoa_id").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= floor))
+    kept = baskets.join(frequent.select("hanghoa_id"), "hanghoa_id", "left_semi")
+    a = kept.select("bill_id", F.col("hanghoa_id").alias("product_a"))
+    b = kept.select("bill_id", F.col("hanghoa_id").alias("product_b"))
+    pairs = (a.join(b, "bill_id").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("bills"))
+             .where(F.col("bills") >= floor))
+    na = frequent.select(F.col("hanghoa_id").alias("product_a"), F.col("n").alias("na"))
+    nb = frequent.select(F.col("hanghoa_id").alias("product_b"), F.col("n").alias("nb"))
+    big_b = F.lit(float(max(total, 1)))
+    return (pairs.join(na, "product_a").join(nb, "product_b")
+            .select("product_a", "product_b", F.col("bills").cast("bigint").alias("bills"),
+                    (F.col("bills") / big_b).alias("support"),
+                    (F.col("bills") / F.col("na").cast("double")).alias("confidence_ab"),
+                    (F.col("bills") / F.col("nb").cast("double")).alias("confidence_ba"),
+                    (F.col("bills") * big_b / (F.col("na").cast("double")
+                                               * F.col("nb").cast("double"))).alias("lift")))
+
+
+def bill_audit_sample(report: DataFrame, seed: int, per_store: int = 50) -> DataFrame:
+    """Up to ``per_store`` report rows per store, uniformly at random, fixed by ``seed``.
+
+    Each row gets a seeded hash of its bill key as its random draw; the rows
+    with the smallest draws per store form the sample. Spark keeps only the
+    top rows of each store inside every task before the shuffle, so a large
+    store never gathers its rows in one task.
+    """
+    draw = F.xxhash64(F.lit(seed), "store_code", "business_date", "bill_id")
+    pick = Window.partitionBy("store_code").orderBy(draw, "business_date", "bill_id")
+    return (report.withColumn("_k", F.row_number().over(pick))
+            .where(F.col("_k") <= per_store)
+            .select("bill_id", "store_code", "business_date", "gross_sales", "net_revenue"))
+
+
+def _median(arr: F.Column) -> F.Column:
+    """Median of a non-empty sorted array of doubles (mean of the middle two if even)."""
+    n = F.size(arr)
+    lo = F.element_at(arr, ((n + 1) / 2).cast("int"))
+    hi = F.element_at(arr, (n / 2 + 1).cast("int"))
+    return F.when(n % 2 == 1, lo).otherwise((F.element_at(arr, (n / 2).cast("int")) + hi) / 2)
+
+
+def daily_revenue_anomalies(daily: DataFrame, weeks: int = 8, min_history: int = 4,
+                            threshold: float = 3.0) -> DataFrame:
+    """Store days whose gross sales stray more than ``threshold`` MADs from the median
+    of the same weekday in the previous ``weeks`` weeks (days with no rows skipped)."""
+    lags = daily.select("store_code", "business_date", "gross_sales",
+                        F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_w"))
+    past = daily.select("store_code", F.col("business_date").alias("_d"),
+                        F.col("gross_sales").cast("double").alias("_h"))
+    history = (lags.join(past, (lags["store_code"] == past["store_code"])
+                         & (past["_d"] == F.date_add(lags["business_date"], -7 * lags["_w"])))
+               .select(lags["store_code"], "business_date", "gross_sales", "_h"))
+    judged = (history.groupBy("store_code", "business_date", "gross_sales")
+              .agg(F.array_sort(F.collect_list("_h")).alias("_hs"))
+              .where(F.size("_hs") >= min_history)
+              .withColumn("baseline", _median(F.col("_hs")))
+              .withColumn("mad", _median(F.array_sort(F.transform(
+                  "_hs", lambda h: F.abs(h - F.col("baseline")))))))
+    dev = F.col("gross_sales").cast("double") - F.col("baseline")
+    return (judged.where((F.col("mad") > 0) & (F.abs(dev) > threshold * F.col("mad")))
+            .select("store_code", "business_date", "gross_sales", "baseline", "mad",
+                    (dev / F.col("mad")).alias("score")))
