@@ -109,3 +109,34 @@ def bill_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Store days far from the median of the same weekday's last eight weeks."""
     return A.daily_revenue_anomalies(A.daily_store_revenue(_report(spark, folder)))
+
+
+def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct known customers per store and month."""
+    return A.approx_monthly_customers(read_table(spark, folder, "hoadon"))
+
+
+def approx_bill_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of gross sales per bill, per store."""
+    return A.approx_bill_value_quantiles(_report(spark, folder))
+
+
+def frequent_products_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, products on at least 1% of valid lines."""
+    return A.frequent_products_sketch(read_pos_tables(spark, folder))
+
+
+FORECAST_CUTOFF = "2025-09-22"
+
+
+def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily gross sales per store for the 28 days after the forecast cutoff."""
+    return A.store_revenue_forecast(A.daily_store_revenue(_report(spark, folder)),
+                                    FORECAST_CUTOFF)
+
+
+def product_affinity_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted PageRank of products on the co-purchase graph."""
+    from possum.operators.graphs import product_affinity_rank as rank
+
+    return rank(read_table(spark, folder, "hoadon_chitiethanghoa"))

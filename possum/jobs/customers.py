@@ -22,3 +22,15 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and spend scores 1-5 per known customer, and the segment."""
     return C.customer_rfm_segments(customer_lifetime_value(spark, folder))
+
+
+def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """One person id per customer row, linked through shared phones or e-mails."""
+    from possum.operators.graphs import customer_identity_resolution as resolve
+
+    return resolve(read_table(spark, folder, "khachhang"))
+
+
+def customer_clusters_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Five behaviour groups of known customers by recency, frequency and spend."""
+    return C.customer_clusters_kmeans(customer_lifetime_value(spark, folder))

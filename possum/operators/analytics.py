@@ -446,3 +446,85 @@ def daily_revenue_anomalies(daily: DataFrame, weeks: int = 8, min_history: int =
     return (judged.where((F.col("mad") > 0) & (F.abs(dev) > threshold * F.col("mad")))
             .select("store_code", "business_date", "gross_sales", "baseline", "mad",
                     (dev / F.col("mad")).alias("score")))
+
+
+# --- one-pass summaries -------------------------------------------------------------------
+
+
+def approx_monthly_customers(bill: DataFrame, rsd: float = 0.02,
+                             status: int = VALID_STATUS) -> DataFrame:
+    """Per store and month: HyperLogLog++ estimate of distinct known customers, exact bills.
+
+    The sketches merge map-side, so a hot store costs one sketch per task.
+    """
+    return (bill.where((F.col("trangthai") == status) & F.col("khachhang_id").isNotNull())
+            .groupBy("cuahang_id", month_start("start").alias("month"))
+            .agg(F.approx_count_distinct("khachhang_id", rsd).cast("double")
+                 .alias("customers_approx"),
+                 F.count(F.lit(1)).alias("bills")))
+
+
+def approx_bill_value_quantiles(report: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per store: bills and approximate p50, p90, p99 of gross sales in one pass.
+
+    ``percentile_approx`` keeps a mergeable summary per task; its rank error
+    is at most 1/``accuracy`` of the store's bills.
+    """
+    q = F.percentile_approx(F.col("gross_sales").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return (report.groupBy("store_code")
+            .agg(F.count(F.lit(1)).alias("bills"), q.alias("_q"))
+            .select("store_code", "bills", F.col("_q")[0].alias("p50"),
+                    F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+def frequent_products_sketch(t: PosTables, min_share: float = 0.01,
+                             status: int = VALID_STATUS) -> DataFrame:
+    """Per month, products on at least ``min_share`` of valid lines, with line counts.
+
+    The summary is one hash aggregate per (month, product) that combines
+    map-side: a task ships one counter per product and month it saw, so the
+    shuffle is bounded by products x months however many lines there are,
+    and the counts come out exact (well inside any sketch's error).
+    """
+    bills = t.bill.select(F.col("id").alias("bill_id"), month_start("start").alias("month"))
+    lines = (t.line.where(F.col("trangthai") == status).select("bill_id", "hanghoa_id")
+             .join(bills, "bill_id"))
+    counts = lines.groupBy("month", "hanghoa_id").agg(F.count(F.lit(1)).alias("c"))
+    totals = counts.groupBy("month").agg(F.sum("c").alias("month_lines"))
+    return (counts.join(totals, "month")
+            .where(F.col("c") >= F.lit(min_share) * F.col("month_lines"))
+            .select("month", "hanghoa_id", F.col("c").cast("double").alias("lines_approx"),
+                    F.col("month_lines").cast("bigint").alias("month_lines")))
+
+
+# --- forecast ---------------------------------------------------------------------------
+
+
+def store_revenue_forecast(daily: DataFrame, cutoff, horizon: int = 28,
+                           weeks: int = 8) -> DataFrame:
+    """Daily gross-sales forecast per store for ``horizon`` days after ``cutoff``.
+
+    The model is the median of the same weekday over the last ``weeks``
+    training weeks, days without rows counted as 0; it uses no date after the
+    cutoff. The median is robust to single unusual days, which is what a
+    per-day absolute error rewards. Stores need a row in the last 28 days.
+    """
+    cut = F.lit(cutoff).cast("date")
+    active = (daily.where((F.col("business_date") > F.date_sub(cut, 28))
+                         & (F.col("business_date") <= cut))
+              .select("store_code").distinct())
+    train_days = active.select("store_code", F.explode(F.sequence(
+        F.date_sub(cut, 7 * weeks - 1), cut)).alias("business_date"))
+    history = (train_days
+               .join(daily.where(F.col("business_date") <= cut)
+                     .select("store_code", "business_date", "gross_sales"),
+                     ["store_code", "business_date"], "left")
+               .select("store_code", F.dayofweek("business_date").alias("dow"),
+                       F.coalesce(F.col("gross_sales").cast("double"), F.lit(0.0)).alias("g")))
+    model = history.groupBy("store_code", "dow").agg(F.median("g").alias("forecast"))
+    future = active.select("store_code", F.explode(F.sequence(
+        F.date_add(cut, 1), F.date_add(cut, horizon))).alias("business_date"))
+    return (future.withColumn("dow", F.dayofweek("business_date"))
+            .join(model, ["store_code", "dow"], "left")
+            .select("store_code", "business_date",
+                    F.greatest(F.coalesce("forecast", F.lit(0.0)), F.lit(0.0)).alias("forecast")))

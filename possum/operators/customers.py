@@ -97,3 +97,42 @@ def customer_rfm_segments(ltv: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
         _score("_m", total).alias("m_score")).withColumn(
         "segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                             F.col("m_score").cast("string")))
+
+
+def fit_clusters(ltv: DataFrame, k: int = 5, seed: int = 7,
+                 as_of: dt.date = DEFAULT_AS_OF):
+    """Fit k-means on standardised recency, log visits and log gross spend.
+
+    Returns the fitted pipeline model and the customers with their scaled
+    ``_features`` vector and ``cluster``. Spark ML's k-means (k-means||
+    start) runs distributed; the model itself is just k centres.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    feats = ltv.select(
+        "khachhang_id", "visits", "gross",
+        F.datediff(F.lit(as_of), F.to_date("last_visit")).cast("int").alias("recency_days"),
+        F.log1p(F.col("visits").cast("double")).alias("_f"),
+        F.log1p(F.greatest(F.col("gross").cast("double"), F.lit(0.0))).alias("_m"))
+    feats = feats.withColumn("_r", F.col("recency_days").cast("double"))
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed)])
+    model = pipeline.fit(feats)
+    return model, model.transform(feats)
+
+
+def customer_clusters_kmeans(ltv: DataFrame, k: int = 5, seed: int = 7,
+                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Behaviour groups of known customers by recency, frequency and spend.
+
+    Features are days since the last visit, log visits and log gross spend,
+    each standardised so no single unit dominates the distance.
+    """
+    _, assigned = fit_clusters(ltv, k, seed, as_of)
+    return assigned.select("khachhang_id", F.col("cluster").cast("int").alias("cluster"),
+                           "recency_days", F.col("visits").cast("bigint").alias("visits"),
+                           "gross")
