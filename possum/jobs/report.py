@@ -65,3 +65,13 @@ def bill_revenue_vi_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def bill_revenue_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return report.bill_revenue_reconcile(read_pos_tables(spark, folder))
+
+
+def bill_revenue_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored report brought up to date from an empty start; the stored rows."""
+    from possum.jobs.load import new_store
+    from possum.operators.refresh import refresh_report
+
+    store = new_store(spark, "report-refresh")
+    refresh_report(store, "bill_revenue_report", read_pos_tables(spark, folder))
+    return store.read_files("bill_revenue_report")

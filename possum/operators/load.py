@@ -174,7 +174,9 @@ class UpsertPlan:
     @property
     def merged(self) -> DataFrame:
         """The whole target after the merge, in the target's column order."""
-        return self.untouched.unionByName(self.updated).unionByName(self.inserted)
+        cols = self.updated.columns
+        return (self.untouched.select(*cols).unionByName(self.updated)
+                .unionByName(self.inserted.select(*cols)))
 
 
 def plan_upsert(target: DataFrame, staged: DataFrame, key: tuple[str, ...] | str = ("id",),
@@ -276,7 +278,7 @@ def load_table(store: RawStore, source: DataFrame, spec: TableSpec, run_ts: dt.d
         target = store.read(spec.target)
         plan = upsert(target, staged, spec.key, staged_rows=rows)
         ins, upd = Observation("inserted"), Observation("updated")
-        merged = (plan.untouched
+        merged = (plan.untouched.select(*target.columns)
                   .unionByName(plan.updated.observe(upd, F.count(F.lit(1)).alias("n")))
                   .unionByName(plan.inserted.observe(ins, F.count(F.lit(1)).alias("n"))))
         store.replace(spec.target, merged)
