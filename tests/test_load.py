@@ -116,3 +116,16 @@ def test_stage_append_drops_its_staging_table(spark, sf001):
     staging = [t.name for t in spark.catalog.listTables("analytics_raw")
                if t.name.startswith("staging_")]
     assert staging == []
+
+
+def test_upsert_on_a_composite_key_keeps_the_target_column_order(spark):
+    stamp_old = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    target = spark.createDataFrame([("x", 1, "s", stamp_old), ("y", 1, "t", stamp_old)],
+                                   "v string, id bigint, store string, loaded_at_ts timestamp")
+    staged = L.stamp(spark.createDataFrame([("z", 1, "s"), ("w", 2, "s")],
+                                           "v string, id bigint, store string"),
+                     dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc))
+    merged = L.upsert(target, staged, ("store", "id")).merged
+    assert merged.columns == target.columns
+    assert sorted((r.v, r.id, r.store) for r in merged.collect()) == [
+        ("w", 2, "s"), ("y", 1, "t"), ("z", 1, "s")]
