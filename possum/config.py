@@ -25,13 +25,13 @@ DEFAULT_NAMESPACE = "analytics_raw"
 class ReportParams:
     """Scope of the bill revenue report: stores, business dates and status."""
 
-    stores: tuple[str, ...] = DEFAULT_STORES
+    stores: tuple[str, ...] | None = DEFAULT_STORES     # None: every store code
     date_from: dt.date = dt.date(2018, 1, 1)
     date_to: dt.date = dt.date(2025, 10, 20)
     status: int = VALID_STATUS
 
     def with_(self, **kw) -> "ReportParams":
-        if "stores" in kw:
+        if kw.get("stores") is not None:
             kw["stores"] = tuple(str(s) for s in kw["stores"])
         return replace(self, **kw)
 

@@ -53,8 +53,7 @@ def bill_revenue_labelled(spark: SparkSession, folder: str) -> DataFrame:
 def bill_revenue_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """The report for every store code present, 2024-01-01 to 2025-11-30, status 4."""
     t = read_pos_tables(spark, folder)
-    codes = [r[0] for r in t.store.select("code").distinct().collect()]
-    p = ReportParams().with_(stores=codes, date_from=dt.date(2024, 1, 1),
+    p = ReportParams().with_(stores=None, date_from=dt.date(2024, 1, 1),
                              date_to=dt.date(2025, 11, 30))
     return report.bill_revenue(t, p)
 

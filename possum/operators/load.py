@@ -18,9 +18,11 @@ staged rows, and when the staged rows carry a column the target lacks.
 
 Plan shape of the upsert at scale: the staged keys are few next to the
 target, so the target is split with a semi and an anti join against them.
-When the staged row count is under a broadcast bound the keys are broadcast
-and the target is never shuffled; above it the same joins run as shuffle
-joins. Only the updated rows meet the staged rows in a keyed join.
+When the counted staged keys fit the session's broadcast threshold (a byte
+bound from the row count and key width) they are broadcast and the target is
+never shuffled; above it the same joins shuffle. Whole staged rows are never
+forced into a broadcast: only the updated rows meet them in a keyed join,
+whose strategy adaptive execution picks from measured sizes.
 """
 
 from __future__ import annotations
@@ -36,8 +38,9 @@ from possum.functions.timefns import cut_to_millis_wall_clock, utc_instant
 from possum.plans.raw_store import RawStore
 from possum.sources.extract import extract_incremental
 
-# Staged key sets up to this many rows are broadcast to the target's scan.
-BROADCAST_KEYS = 5_000_000
+# Bytes one staged key is taken to occupy in a broadcast hash relation
+# (value, hash entry and pointer overhead), per key column.
+BYTES_PER_KEY_COLUMN = 48
 
 
 class DuplicateMatchError(ValueError):
@@ -179,19 +182,34 @@ class UpsertPlan:
                 .unionByName(self.inserted.select(*cols)))
 
 
+def keys_fit_broadcast(spark: SparkSession, rows: int | None, key_columns: int) -> bool:
+    """Whether ``rows`` keys fit the session's broadcast threshold (False if unknown)."""
+    if rows is None:
+        return False
+    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    return limit > 0 and rows * key_columns * BYTES_PER_KEY_COLUMN <= limit
+
+
+def _bytes(text: str) -> int:
+    """A Spark size setting such as ``10485760b``, ``10m`` or ``-1`` in bytes."""
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().removesuffix("b")
+    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
+
+
 def plan_upsert(target: DataFrame, staged: DataFrame, key: tuple[str, ...] | str = ("id",),
                 stamp_col: str = LOAD_STAMP, staged_rows: int | None = None) -> UpsertPlan:
     """Lazy plan of the keyed merge (no duplicate check; see :func:`upsert`).
 
-    ``staged_rows`` is the known staged row count; at or under
-    ``BROADCAST_KEYS`` the staged keys are broadcast, else joins shuffle.
+    ``staged_rows`` is the counted staged row count; the staged keys are
+    broadcast only when that many keys fit the broadcast threshold.
     """
     key = (key,) if isinstance(key, str) else tuple(key)
     keys = list(key)
     drift = [c for c, side, _ in schema_drift(staged.columns, target.columns) if side == "staged_only"]
     if drift:
         raise SchemaDriftError(f"staged columns missing from the target: {drift}")
-    small = staged_rows is not None and staged_rows <= BROADCAST_KEYS
+    small = keys_fit_broadcast(staged.sparkSession, staged_rows, len(keys))
     staged_keys = staged.select(*keys).where(_not_null(key)).distinct()
     if small:
         staged_keys = F.broadcast(staged_keys)
@@ -199,8 +217,6 @@ def plan_upsert(target: DataFrame, staged: DataFrame, key: tuple[str, ...] | str
     untouched = target.join(staged_keys, keys, "left_anti")
 
     s = staged.select(*[F.col(c).alias(f"__s_{c}") for c in staged.columns])
-    if small:
-        s = F.broadcast(s)
     cond = [touched[k] == s[f"__s_{k}"] for k in keys]
     overwritten = set(staged.columns) - set(keys) - {stamp_col}
     updated = touched.join(s, cond).select(*[

@@ -46,9 +46,14 @@ VIETNAMESE_LABELS = {
 }
 
 
+def in_scope(code: F.Column, p: ReportParams) -> F.Column:
+    """Store-code filter of the report; ``stores=None`` means every code."""
+    return F.lit(True) if p.stores is None else code.isin(list(p.stores))
+
+
 def _stores(t: PosTables, p: ReportParams) -> DataFrame:
     return (t.store
-            .where((F.col("trangthai") == p.status) & F.col("code").isin(list(p.stores)))
+            .where((F.col("trangthai") == p.status) & in_scope(F.col("code"), p))
             .select(F.col("code").alias("store_code"), F.col("name").alias("branch")))
 
 
@@ -58,7 +63,7 @@ def _shifts(t: PosTables, p: ReportParams, extra: tuple[str, ...] = (),
     shifts = t.shift.dropDuplicates() if distinct else t.shift
     return (shifts
             .where((F.col("trangthai") == p.status)
-                   & F.col("cuahang_id").isin(list(p.stores))
+                   & in_scope(F.col("cuahang_id"), p)
                    & business_date.between(F.lit(p.date_from), F.lit(p.date_to)))
             .select(F.col("id").alias("shift_id"), F.col("cuahang_id").alias("store_code"),
                     business_date.alias("business_date"), *extra))
@@ -72,7 +77,7 @@ def eligible_rows(t: PosTables, p: ReportParams = ReportParams(),
     so each bill appears once; the report itself keeps the repeats.
     """
     bills = (t.bill
-             .where((F.col("trangthai") == p.status) & F.col("cuahang_id").isin(list(p.stores)))
+             .where((F.col("trangthai") == p.status) & in_scope(F.col("cuahang_id"), p))
              .select(F.col("id").alias("bill_id"), F.col("cuahang_id").alias("store_code"),
                      F.col("ca_id").alias("shift_id"), F.col("room_id").alias("room"),
                      "start", "finish", "guests", "sum", "total", "vat", "phuphi"))
@@ -110,13 +115,13 @@ def bill_totals(t: PosTables, p: ReportParams = ReportParams()) -> DataFrame:
 
 def _valid_discounts(t: PosTables, p: ReportParams) -> DataFrame:
     return (t.discount
-            .where((F.col("trangthai") == p.status) & F.col("cuahang_id").isin(list(p.stores)))
+            .where((F.col("trangthai") == p.status) & in_scope(F.col("cuahang_id"), p))
             .select(F.col("cuahang_id").alias("store_code"), "bill_id", "code1", "code2", "total"))
 
 
 def _valid_lines(t: PosTables, p: ReportParams) -> DataFrame:
     return (t.line
-            .where((F.col("trangthai") == p.status) & F.col("cuahang_id").isin(list(p.stores)))
+            .where((F.col("trangthai") == p.status) & in_scope(F.col("cuahang_id"), p))
             .select(F.col("cuahang_id").alias("store_code"), "bill_id", F.col("id").alias("code2")))
 
 
@@ -247,7 +252,7 @@ def bill_revenue_vi_order(t: PosTables, p: ReportParams = ReportParams()) -> Dat
     return (report_rows(t, p).select(*REPORT_COLUMNS)
             .join(keys, ["store_code", "branch"], "left")
             .orderBy(F.col("_sort"), *BILL_KEY)
-            .drop("_sort"))
+            .select(*REPORT_COLUMNS))
 
 
 def bill_revenue_reconcile(t: PosTables, p: ReportParams = ReportParams()) -> DataFrame:

@@ -9,7 +9,8 @@ from possum.operators import reference_sql
 from tests.oracle import assert_same_rows
 
 REPORT_PARTS = ["eligible_bills", "bill_totals", "goods_discount", "customer_discount",
-                "invoice_discount", "bill_revenue"]
+                "invoice_discount", "bill_revenue", "bill_revenue_by_period",
+                "bill_revenue_labelled", "bill_revenue_vi_order", "bill_revenue_reconcile"]
 
 
 @pytest.mark.parametrize("name", REPORT_PARTS)
@@ -35,3 +36,16 @@ def test_reconcile_gap_is_zero(spark, sf01):
     df = jobs.bill_revenue_reconcile(spark, sf01)
     assert df.where("gap != 0").count() == 0
     assert df.count() == jobs.bill_revenue(spark, sf01).count()
+
+
+def test_vietnamese_order_puts_accented_letters_beside_their_base(spark, sf001):
+    rows = jobs.bill_revenue_vi_order(spark, sf001).select("branch").collect()
+    firsts = []
+    for r in rows:
+        if not firsts or firsts[-1] != r.branch:
+            firsts.append(r.branch)
+    initials = [b.strip()[0] for b in firsts]
+    # Đ sorts with D, before E, under the Vietnamese collation.
+    if "Đ" in initials and "E" in initials:
+        assert max(i for i, c in enumerate(initials) if c == "Đ") < \
+            min(i for i, c in enumerate(initials) if c == "E")
