@@ -139,8 +139,9 @@ def bill_line_totals(stream: DataFrame, store: RawStore, name: str, checkpoint:
 
 # --- room sessions ----------------------------------------------------------------------
 
-VISIT_SCHEMA = ("cuahang_id string, room_id int, start timestamp_ntz, finish timestamp_ntz, "
-                "gross decimal(38,4)")
+VISIT_SCHEMA = ("id bigint, cuahang_id string, room_id int, start timestamp_ntz, "
+                "finish timestamp_ntz, gross decimal(38,4)")
+ROOM = ["cuahang_id", "room_id"]
 
 
 def sessions_of(visits: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
@@ -150,7 +151,7 @@ def sessions_of(visits: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     gap after the latest finish so far; a running count of openings numbers
     the sessions. Windows are per store and room.
     """
-    by_room = Window.partitionBy("cuahang_id", "room_id").orderBy("start", "finish")
+    by_room = Window.partitionBy(*ROOM).orderBy("start", "finish")
     before = by_room.rowsBetween(Window.unboundedPreceding, -1)
     latest = F.max("finish").over(before)
     opens = F.when(latest.isNull() | (micros_between(latest, F.col("start")) > gap_us), 1) \
@@ -158,30 +159,74 @@ def sessions_of(visits: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     numbered = (visits.withColumn("_open", opens)
                 .withColumn("_session", F.sum("_open").over(
                     by_room.rowsBetween(Window.unboundedPreceding, 0))))
-    return (numbered.groupBy("cuahang_id", "room_id", "_session")
+    return (numbered.groupBy(*ROOM, "_session")
             .agg(F.min("start").alias("session_start"), F.max("finish").alias("session_end"),
                  F.count(F.lit(1)).alias("bills"), F.sum("gross").cast(MONEY).alias("gross_sales"))
             .drop("_session"))
 
 
+def _days(first: F.Column, last: F.Column) -> F.Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+
+
+def sessions_near(sessions: DataFrame, visits: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Stored sessions a new visit can join: same room, within the gap of it.
+
+    Stored sessions are more than the gap apart from each other, so only
+    sessions within the gap of some new visit can change. Both sides are
+    spread over the calendar days they cover and matched on (store, room, day)
+    before the exact overlap test, so the join never pairs a visit with a
+    room's whole history.
+    """
+    gap = F.expr(f"INTERVAL {gap_us} MICROSECOND")
+    near = visits.select(*ROOM, F.col("start").alias("v_start"), F.col("finish").alias("v_end"),
+                         _days(F.col("start") - gap, F.col("finish") + gap).alias("day"))
+    spans = sessions.select(*ROOM, "session_start", "session_end",
+                            _days(F.col("session_start"), F.col("session_end")).alias("day"))
+    return (spans.join(near, [*ROOM, "day"])
+            .where((F.col("v_start") <= F.col("session_end") + gap)
+                   & (F.col("session_start") <= F.col("v_end") + gap))
+            .select(*ROOM, "session_start", "session_end").distinct())
+
+
+def visits_in(history: DataFrame, spans: DataFrame) -> DataFrame:
+    """Stored visits lying inside the given sessions (matched per room and day)."""
+    cover = spans.select(*ROOM, "session_start", "session_end",
+                         _days(F.col("session_start"), F.col("session_end")).alias("day"))
+    return (history.withColumn("day", F.to_date("start"))
+            .join(cover, [*ROOM, "day"])
+            .where(F.col("start").between(F.col("session_start"), F.col("session_end")))
+            .select(*history.columns))
+
+
 def room_sessions(stream: DataFrame, store: RawStore, name: str, checkpoint: str) -> None:
     """Keep room sessions current as bills arrive, late ones included.
 
     Each batch's valid visits are added to a stored visit table (one folder
-    per batch, so a replay overwrites itself); then only the rooms the batch
-    touched are re-sessioned from all their visits and replaced.
+    per batch, so a replay overwrites itself). Only the stored sessions within
+    the gap of a new visit are taken apart: their visits and the new ones are
+    sessioned again and replace them. Work per batch follows the batch, not
+    the history.
     """
     visits = (stream.where((F.col("trangthai") == VALID_STATUS) & F.col("room_id").isNotNull()
                            & F.col("start").isNotNull() & F.col("finish").isNotNull()
                            & (F.col("finish") >= F.col("start")))
-              .select("cuahang_id", "room_id", "start", "finish", _gross().alias("gross")))
+              .select("id", *ROOM, "start", "finish", _gross().alias("gross")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(store, f"{name}_visits", batch_id, batch)
-        rooms = batch.select("cuahang_id", "room_id").distinct()
         history = read_batches(store, f"{name}_visits", VISIT_SCHEMA)
-        touched = history.join(rooms, ["cuahang_id", "room_id"], "left_semi")
-        replace_keys(store, name, sessions_of(touched), ["cuahang_id", "room_id"])
+        fresh = read_batches(store, f"{name}_visits", VISIT_SCHEMA, batch_id)
+        if not store.exists(name):
+            store.replace(name, sessions_of(fresh))
+            return
+        current = store.read_files(name)
+        hit = sessions_near(current, fresh)
+        regrouped = sessions_of(visits_in(history, hit).unionByName(fresh).distinct())
+        kept = current.join(hit.select(*ROOM, "session_start"), [*ROOM, "session_start"],
+                            "left_anti")
+        store.replace(name, kept.select(*current.columns)
+                      .unionByName(regrouped.select(*current.columns)))
 
     run_until_caught_up(visits.writeStream.foreachBatch(each), checkpoint)
 

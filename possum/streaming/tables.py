@@ -41,11 +41,13 @@ def write_batch(store: RawStore, name: str, batch_id: int, rows: DataFrame) -> N
     rows.write.mode("overwrite").parquet(batch_folder(store, name, batch_id))
 
 
-def read_batches(store: RawStore, name: str, schema) -> DataFrame:
-    """Every batch folder written so far under ``name`` (empty if there is none)."""
-    spark = store.spark
+def read_batches(store: RawStore, name: str, schema, batch_id: int | None = None) -> DataFrame:
+    """Rows of every batch folder under ``name`` (or of one batch); empty if none."""
     from possum.plans import fs
 
-    if not fs.exists(spark, f"{store.root}/{name}"):
+    spark = store.spark
+    path = f"{store.root}/{name}" if batch_id is None else batch_folder(store, name, batch_id)
+    if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store.root}/{name}").drop("batch")
+    df = spark.read.schema(schema).parquet(path)
+    return df.drop("batch") if "batch" in df.columns else df
