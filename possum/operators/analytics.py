@@ -17,6 +17,7 @@ from possum.config import ROOM_TIME_PRODUCT, VALID_STATUS, PosTables, ReportPara
 from possum.functions.text import nfc, tidy
 from possum.functions.timefns import hours_between, micros_between, month_start
 from possum.operators.report import MONEY, eligible_rows, report_rows
+from possum.plans.workspace import checkpointed
 
 # --- report rollups ----------------------------------------------------------------
 
@@ -160,22 +161,45 @@ def negative_net_bills(report: DataFrame) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str,
-                      probs: dict[str, float]) -> DataFrame:
+                      probs: dict[str, float], parts: int | None = None) -> DataFrame:
     """Exact percentiles of ``value`` per group, linear between closest ranks.
 
     The value at 0-based position ``p * (n - 1)`` of the ascending order is
-    interpolated from its two neighbouring ranks. Values are first counted per
-    (group, value) with a partial aggregate, so a hot group is never gathered
-    into one task as raw rows; the window then runs over distinct values only.
-    NULL values are skipped; a group with none gives NULL.
+    interpolated from its two neighbouring ranks. NULL values are skipped; a
+    group with none gives NULL.
+
+    Nothing ever orders a whole group in one task:
+
+    1. rows are counted per (group, value) with a partial aggregate;
+    2. the counted rows are range-partitioned on (group, value), so a hot
+       group spreads over many partitions, and each row keeps its partition
+       number (pinned by a checkpoint so every later read agrees on it);
+    3. per group, the rows held by each lower partition give an offset
+       (one small row per group and partition);
+    4. a running count inside each (group, partition) slice plus its offset
+       gives every value's global rank range, and one partial aggregate per
+       group picks the values at the wanted ranks.
     """
+    spark = df.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*group)
-    ordered = w.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counted
-              .withColumn("_n", F.sum("_c").over(w))
-              .withColumn("_upto", F.sum("_c").over(ordered)))
+    # One struct key (never NULL itself, equal when every field is equal or
+    # both NULL) lets the join below reuse the slice window's partitioning.
+    ranged = checkpointed(counted.repartitionByRange(parts, *group, value)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_g", F.struct(*group)))
+    slices = ranged.groupBy("_g", "_pid").agg(F.sum("_c").alias("_pc"))
+    by_group = Window.partitionBy("_g")
+    slices = (slices
+              .withColumn("_off", F.sum("_pc").over(by_group.orderBy("_pid")) - F.col("_pc"))
+              .withColumn("_n", F.sum("_pc").over(by_group))
+              .select("_g", "_pid", "_off", "_n"))
+    in_slice = (Window.partitionBy("_g", "_pid").orderBy(value)
+                .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (ranged.withColumn("_local", F.sum("_c").over(in_slice))
+              .join(slices, ["_g", "_pid"])
+              .withColumn("_upto", F.col("_off") + F.col("_local")))
     aggs = []
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)

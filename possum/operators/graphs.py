@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 
 from possum.config import VALID_STATUS
 from possum.functions.text import email_key, phone_key
-from possum.plans.workspace import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from possum.plans.workspace import checkpointed as _cut
 
 
 def connected_min_ids(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +41,14 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 def short_token() -> str:
     return uuid.uuid4().hex[:8]
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Cuts the lineage, so a lost executor recomputes from the written files,
+    and pins values that would otherwise differ between recomputations
+    (such as the partition a row landed in).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

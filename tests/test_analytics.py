@@ -42,6 +42,20 @@ def test_exact_percentiles_match_brute_force(spark):
     assert got.get("c", (None, None)) == (None, None)
 
 
+def test_exact_percentiles_split_hot_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    hot = [("hot", float(v)) for v in rng.integers(0, 400, 3000)]       # many repeats
+    rest = [("cold", float(v)) for v in rng.normal(50, 10, 40)] + [(None, 1.0), (None, 4.0)]
+    df = spark.createDataFrame(hot + rest, "g string, v double")
+    out = A.exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, parts=6)
+    got = {r.g: (r.p50, r.p90) for r in out.collect()}
+    for g in ("hot", "cold", None):
+        vals = [v for k, v in hot + rest if k == g]
+        assert got[g] == pytest.approx((np.percentile(vals, 50), np.percentile(vals, 90)))
+
+
 def test_peak_counts_half_open_visits(spark):
     import datetime as dt
     ts = dt.datetime
