@@ -175,17 +175,22 @@ def raw_source_diff(source: DataFrame, raw: DataFrame, key: str = "id") -> DataF
     r = raw.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_rk"), *[F.col(c).alias(f"r_{c}") for c in cols if c in raw.columns])
     both = s.join(r, s["_k"] == r["_rk"], "full_outer")
-    names = F.array(*[F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"r_{c}")), F.lit(c))
-                      for c in cols if c in raw.columns])
-    differs = F.when(F.col("_k").isNotNull() & F.col("_rk").isNotNull(),
-                     F.filter(names, lambda x: x.isNotNull()))
+    paired = F.col("_k").isNotNull() & F.col("_rk").isNotNull()
+    compared = [c for c in cols if c in raw.columns]
+    # one flag per column (max is a partial aggregate), so an id with very
+    # many raw copies never gathers them into a list
+    flags = [F.max(paired & ~F.col(f"s_{c}").eqNullSafe(F.col(f"r_{c}"))).alias(f"_d_{c}")
+             for c in compared]
     per_id = (both
               .withColumn("_id", F.coalesce("_k", "_rk"))
               .groupBy("_id")
               .agg(F.max(F.col("_k").isNotNull()).alias("in_source"),
                    F.count("_rk").alias("raw_rows"),
-                   F.array_sort(F.array_distinct(F.flatten(F.collect_list(differs))))
-                   .alias("differing")))
+                   F.max(paired).alias("_paired"), *flags)
+              .withColumn("differing", F.array_sort(F.filter(
+                  F.array(*[F.when(F.col("_paired") & F.col(f"_d_{c}"), F.lit(c))
+                            for c in compared]),
+                  lambda x: x.isNotNull())).cast("array<string>")))
     status = (F.when(F.col("raw_rows") == 0, "missing_in_raw")
               .when(~F.col("in_source"), "gone_from_source")
               .when(F.size("differing") > 0, "stale")
