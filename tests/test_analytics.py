@@ -76,3 +76,32 @@ def test_rollup_levels_partition_the_report(spark, sf001):
     totals = {r.level: r.bills for r in
               df.groupBy("level").agg(F.sum("bills").alias("bills")).collect()}
     assert totals["store_month"] == totals["store"] == totals["month"] == totals["all"]
+
+
+@pytest.mark.parametrize("dense_limit", [2000, 0])
+def test_basket_pairs_match_brute_force(spark, dense_limit):
+    from itertools import combinations
+
+    rows = [(1, 10, 4), (1, 11, 4), (1, 12, 4), (1, 10, 4),       # repeated line
+            (2, 10, 4), (2, 11, 4), (3, 11, 4), (3, 12, 4), (3, 13, 9),
+            (4, 10, 4), (4, None, 4), (5, 13, 4), (6, 10, 4), (6, 11, 4), (6, 12, 4)]
+    line = spark.createDataFrame(rows, "bill_id bigint, hanghoa_id bigint, trangthai int")
+    got = {(r.product_a, r.product_b): (r.bills, r.lift) for r in
+           A.basket_pairs(line, min_support=0.3, dense_limit=dense_limit).collect()}
+    baskets = {}
+    for bill, item, status in rows:
+        if status == 4 and item is not None:
+            baskets.setdefault(bill, set()).add(item)
+    total = len(baskets)
+    n = {}
+    for items in baskets.values():
+        for x in items:
+            n[x] = n.get(x, 0) + 1
+    pairs = {}
+    for items in baskets.values():
+        for a, b in combinations(sorted(items), 2):
+            pairs[(a, b)] = pairs.get((a, b), 0) + 1
+    want = {k: (c, c * total / (n[k[0]] * n[k[1]])) for k, c in pairs.items() if c >= 0.3 * total}
+    assert want and got.keys() == want.keys()
+    for k, (c, lift) in want.items():
+        assert got[k][0] == c and got[k][1] == pytest.approx(lift)
