@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import language_id, mixing, packing, quality_classifier, substring_dedup
+from possum.llm import (language_id, language_model, line_dedup, mixing, near_dedup, neighbours, packing, quality_classifier,
+                        quality_rules, substring_dedup)
 from possum.sources.tables import table_path
 
 # A document passes as good from this probability on.
@@ -35,6 +36,35 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
 
 
+def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without lines that nearly repeat an earlier one, and how many went."""
+    return line_dedup.remove_repeated_lines(documents(spark, folder)).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest embeddings to every hundredth one."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of exact and near copies that each document belongs to."""
+    return near_dedup.near_duplicate_groups(documents(spark, folder))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of each document and whether the learned rules keep it."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    return quality_rules.judge_documents(documents(spark, folder), labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document, learned from six sevenths of them."""
+    scored = language_model.score_documents(documents(spark, folder), id_remainder(7) != 2)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def quality_model(spark: SparkSession, folder: str, docs: DataFrame):
     """The classifier of ``labels.quality``, learned from four fifths of the labelled documents."""
     labels = spark.read.parquet(table_path(folder, "labels")).where(id_remainder(5) != 0)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.storage import keyed_texts, stored
-from possum.llm.words import Words, chained, slices
+from possum.llm.words import Words, chained, slices, whole_groups
 
 WINDOW_WORDS = 35
 SEED_WORDS = 8
@@ -109,23 +109,6 @@ def _packed(size: int):
     return run
 
 
-def _whole_seeds(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Rows sorted by seed, cut into tables that never part the rows of one seed."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        seeds = batch.column("seed").to_numpy(zero_copy_only=False)
-        cut = int(np.searchsorted(seeds, seeds[-1]))
-        grown = sum(b.nbytes for b in held) + batch.nbytes
-        if grown > 6 * size and (cut or (held and held[-1].column("seed")[-1].as_py() != seeds[0])):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held, batch = [], batch.slice(cut)
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _names(ids: np.ndarray, size: int) -> np.ndarray:
     """A number for the ``size`` items from each place on, equal only for equal sequences."""
     length = 1
@@ -138,7 +121,7 @@ def _names(ids: np.ndarray, size: int) -> np.ndarray:
 
 def _repeated(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_seeds(batches, COUNTED_WORDS):
+        for table in whole_groups(batches, "seed", 6 * COUNTED_WORDS):
             known = table.filter(pc.is_null(table["words"]))
             if known.num_rows:
                 start, n = (known[c].to_numpy() for c in ("start", "n"))

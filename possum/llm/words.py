@@ -51,6 +51,23 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             at = to
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """Rows sorted by ``column`` as tables of about ``size`` bytes that never part the rows of one value."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(values, values[-1]))
+        grown = sum(b.nbytes for b in held) + batch.nbytes
+        if grown > size and (cut or (held and held[-1].column(column)[-1].as_py() != values[0])):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _bounds(texts: pa.Array) -> np.ndarray:
     """Byte positions of the texts in their own data, from 0; one more than there are texts."""
     kind = np.int64 if pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type) else np.int32
