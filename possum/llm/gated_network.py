@@ -55,12 +55,12 @@ def lanes(first: np.ndarray, most: int = LANES) -> tuple[np.ndarray, np.ndarray]
     return at, total[order]
 
 
-def windows(symbols: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def windows(symbols: np.ndarray, first: np.ndarray, most: int = LANES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(places, symbols before, whether the text goes on) of each window, steps x lanes that still have symbols.
 
     A place of -1 has no symbol. Before a text stands the last symbol number, which is no text's own.
     """
-    at, total = lanes(first)
+    at, total = lanes(first, most)
     going = np.ones(len(symbols), dtype=bool)
     going[first[:-1][np.diff(first) > 0]] = False
     before = np.concatenate(([-1], symbols[:-1]))
@@ -162,9 +162,10 @@ class Trainer:
         self.weights = {name: w.copy() for name, w in weights.items()}
         self.squares = {name: np.full_like(w, seen) for name, w in weights.items()}
 
-    def learn(self, symbols: np.ndarray, first: np.ndarray) -> None:
-        state = np.zeros((LANES, HIDDEN), np.float32)
-        for places, before, going in windows(symbols, first):
+    def learn(self, symbols: np.ndarray, first: np.ndarray, most: int = LANES) -> None:
+        """One pass over some texts; fewer lanes take longer and learn more from few texts."""
+        state = np.zeros((most, HIDDEN), np.float32)
+        for places, before, going in windows(symbols, first, most):
             kept = run(self.weights, before, going, state[:places.shape[1]])
             state, there = kept[0][-1], places >= 0
             gradients: Weights = {}

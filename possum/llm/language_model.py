@@ -36,7 +36,8 @@ SLICE_BYTES = 8 << 20
 COUNTED_BYTES = 16 << 20
 # About so many documents make the start that all tasks share, in so many passes.
 STARTING_TEXTS = 1000
-STARTING_PASSES = 5
+STARTING_PASSES = 3
+STARTING_LANES = 32
 
 _END = FREQUENT
 
@@ -160,7 +161,7 @@ def count_words(texts: DataFrame) -> tuple[Counts, DataFrame]:
     return counts, answers.where("id IS NOT NULL").groupBy("id", "mark").agg(F.sum("log_count").alias("log_count"), F.sum("known").alias("known"))
 
 
-def _trained(start: network.Weights, counts: Counts, seen: float, passes: int):
+def _trained(start: network.Weights, counts: Counts, seen: float, passes: int, lanes: int):
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in slices(batches, "text", SLICE_BYTES):
             yield _symbols(*lower_words(part.column("text")), counts.frequent, counts.number)
@@ -169,7 +170,7 @@ def _trained(start: network.Weights, counts: Counts, seen: float, passes: int):
         trainer, some = network.Trainer(start, seen), False
         # Only the start, which has a fixed size, is kept for further passes.
         for text in symbols(batches) if passes == 1 else list(symbols(batches)) * passes:
-            trainer.learn(*text)
+            trainer.learn(*text, lanes)
             some = True
         if some:
             values = np.concatenate([trainer.weights[name].ravel() for name in start]).astype(np.float64)
@@ -183,8 +184,8 @@ def train_network(texts: DataFrame, counts: Counts) -> network.Weights:
     texts = texts.where("train")
     share = min(1.0, STARTING_TEXTS / max(counts.count[_END], 1))
     few = texts.where(F.pmod(F.xxhash64("id", "mark"), F.lit(1 << 20)) < int(share * (1 << 20))).repartition(1).sortWithinPartitions("id", "mark")
-    for part, seen, passes in ((few, 1.0, STARTING_PASSES), (texts, 20.0, 1)):
-        averaged = part.mapInArrow(_trained(weights, counts, seen, passes), "at int, value double").groupBy("at").agg(F.avg("value").alias("value"))
+    for part, how in ((few, (0.02, STARTING_PASSES, STARTING_LANES)), (texts, (20.0, 1, network.LANES))):
+        averaged = part.mapInArrow(_trained(weights, counts, *how), "at int, value double").groupBy("at").agg(F.avg("value").alias("value"))
         found = averaged.orderBy("at").toPandas()["value"].to_numpy(dtype=np.float32)
         if len(found):
             cuts = np.cumsum([w.size for w in weights.values()])[:-1]
