@@ -5,8 +5,8 @@ similarity of their sets reaches ``least``. This is an exact set-similarity
 join. Words are put in order of rarity, and two sets that match are bound to
 share two neighbouring words near the start of that order (prefix filter). Only
 lines with such a pair in common are compared, if their numbers of words
-(length filter) and the pair's places in them (positional filter) still allow
-the wanted similarity.
+(length filter), the pair's places in them (positional filter) and the parities
+of their words by hash (bitmap filter) still allow the wanted similarity.
 
 Each line first meets the earliest line of every pair that it has. In a large
 group of near copies that settles nearly all lines at once, and only those
@@ -67,20 +67,24 @@ def _word_sets(texts: DataFrame, least_words: int) -> DataFrame:
 
 
 def _pair_keys(sets: DataFrame, least: float) -> DataFrame:
-    """(key, i, place, n): the pairs of neighbouring words that a matching line must share one of."""
+    """(key, i, place, n, bits): the pairs of neighbouring words that a matching line must share one of."""
     n = F.size("words")
     # At most (1 - least) of the words of two matching lines belong to one line only, and each of
     # these parts two neighbours at most; so twice as many words and two more hold a common pair.
     last = F.least(n, F.ceil(F.lit(2 * (1 - least)) * n + 1e-9).cast("int") + 2)
     pairs = F.when(n < 2, F.transform("words", lambda w: F.hash(w))).otherwise(
         F.transform(F.slice("words", 1, F.greatest(last - 1, F.lit(1))), lambda w, i: F.hash(w, F.get("words", i + 1))))
-    return sets.select("place", n.alias("n"), F.posexplode(pairs).alias("i", "key"))
+    # A bit for each remainder of the words by 64: whether an odd number of words has it.
+    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda x, w: x.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)))))
+    return sets.select("place", n.alias("n"), bits.alias("bits"), F.posexplode(pairs).alias("i", "key"))
 
 
 def _possible(least: float) -> Column:
     """Whether sets of n and m words with a common pair at i and j can be similar enough."""
     n, m, i, j = (F.col(c) for c in ("n", "m", "i", "j"))
-    return F.least(i, j) + F.least(n - i, m - j) >= F.lit(least / (1 + least)) * (n + m) - 1e-6
+    common = F.least(i, j) + F.least(n - i, m - j) >= F.lit(least / (1 + least)) * (n + m) - 1e-6
+    return common & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= F.lit((1 - least) / (1 + least)) * (n + m) + 1e-6)
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -100,14 +104,15 @@ def repeated_lines(texts: DataFrame, least: float = SIMILARITY, least_words: int
     """
     sets = stored(_word_sets(texts, least_words), "line-sets")
     bucket = Window.partitionBy("key")
-    head = F.min(F.struct("place", F.col("n").alias("m"), F.col("i").alias("j"))).over(bucket)
+    head = F.min(F.struct("place", F.col("n").alias("m"), F.col("i").alias("j"), F.col("bits").alias("other_bits"))).over(bucket)
     shared = stored(_pair_keys(sets, least).withColumns({"first": head, "last": F.max("place").over(bucket)})
                     .where("first.place < last").drop("last"), "line-pairs")
     met = shared.where("place > first.place").select(
-        "place", "n", "i", F.col("first.place").alias("earlier"), F.col("first.m").alias("m"), F.col("first.j").alias("j"))
+        "place", "n", "i", "bits", F.col("first.place").alias("earlier"), "first.m", "first.j", "first.other_bits")
     settled = stored(_matching(met.where(_possible(least)).select("place", "earlier").distinct(), sets, least)
                      .select("place").distinct(), "line-matches")
-    others = shared.select("key", F.col("place").alias("earlier"), F.col("n").alias("m"), F.col("i").alias("j"))
+    others = shared.select("key", F.col("place").alias("earlier"), F.col("n").alias("m"), F.col("i").alias("j"),
+                           F.col("bits").alias("other_bits"))
     rest = (shared.where("place > first.place").join(settled, "place", "left_anti").join(others, "key")
             .where("earlier < place AND earlier > first.place").where(_possible(least)).select("place", "earlier").distinct())
     gone = settled.union(_matching(rest, sets, least).select("place").distinct()).withColumn("gone", F.lit(True))
