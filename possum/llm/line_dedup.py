@@ -52,7 +52,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _word_sets(texts: DataFrame, least_words: int) -> DataFrame:
-    """(line_hash, place, words): each different line once, at its earliest place, rarest words first."""
+    """(line_hash, place, words, bits): each different line once, at its earliest place, rarest words first."""
     rarity = _rarity(texts)
 
     def ordered(word: Column) -> Column:
@@ -62,8 +62,12 @@ def _word_sets(texts: DataFrame, least_words: int) -> DataFrame:
     numbers = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), ordered)))
     first = (_lines(texts).groupBy(F.xxhash64("line").alias("line_hash"))
              .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("line").alias("line")))
+    # A bit for each remainder of the words by 64: whether an odd number of words has it.
+    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda x, w: x.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)))))
     return (first.where(F.size(_words(F.col("line"))) >= least_words)
-            .select("line_hash", "place", F.transform(numbers, lambda x: (x.bitwiseAND(F.lit(2**32 - 1)) - F.lit(2**31)).cast("int")).alias("words")))
+            .select("line_hash", "place", F.transform(numbers, lambda x: (x.bitwiseAND(F.lit(2**32 - 1)) - F.lit(2**31)).cast("int")).alias("words"))
+            .withColumn("bits", bits))
 
 
 def _pair_keys(sets: DataFrame, least: float) -> DataFrame:
@@ -74,10 +78,7 @@ def _pair_keys(sets: DataFrame, least: float) -> DataFrame:
     last = F.least(n, F.ceil(F.lit(2 * (1 - least)) * n + 1e-9).cast("int") + 2)
     pairs = F.when(n < 2, F.transform("words", lambda w: F.hash(w))).otherwise(
         F.transform(F.slice("words", 1, F.greatest(last - 1, F.lit(1))), lambda w, i: F.hash(w, F.get("words", i + 1))))
-    # A bit for each remainder of the words by 64: whether an odd number of words has it.
-    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda x, w: x.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)))))
-    return sets.select("place", n.alias("n"), bits.alias("bits"), F.posexplode(pairs).alias("i", "key"))
+    return sets.select("place", n.alias("n"), "bits", F.posexplode(pairs).alias("i", "key"))
 
 
 def _possible(least: float) -> Column:
