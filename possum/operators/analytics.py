@@ -313,7 +313,7 @@ def product_sales_monthly(t: PosTables, status: int = 4) -> DataFrame:
                .groupBy("hanghoa_id", "month", "ten_hang")
                .agg(F.count(F.lit(1)).alias("lines"), F.sum("soluong").alias("quantity"),
                     F.sum("thanhtien").alias("amount")))
-    named = (spelled.withColumn("name", tidy(F.col("ten_hang")))
+    named = (spelled.withColumn("name", F.trim(nfc("ten_hang")))
              .groupBy("hanghoa_id", "month", "name")
              .agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"),
                   F.sum("amount").alias("amount")))
@@ -392,57 +392,14 @@ def product_name_canonical(line: DataFrame) -> DataFrame:
                  F.sum("lines").cast("bigint").alias("lines")))
 
 
-# Frequent products up to which pair counts are summed as a dense matrix per
-# task (an int64 square of this side is 32 MiB); above it, the exact join path.
-DENSE_PAIR_LIMIT = 2000
-_BLOCK = 1024   # bills per matrix product; float32 counts stay exact below 2**24
-
-
-def _cooccurrence_blocks(n: int):
-    """Per-partition function: sum X^T X over the partition's baskets.
-
-    Each basket arrives as the array of its product indices (0..n-1). Bills
-    are taken ``_BLOCK`` at a time as a 0/1 matrix X, so the partition's
-    pair counts accumulate in one n x n array; only the upper triangle's
-    non-zero cells leave the task.
-    """
-    import numpy as np
-    import pandas as pd
-
-    def run(batches):
-        acc = np.zeros((n, n), dtype=np.int64)
-        for pdf in batches:
-            items = pdf["items"].to_numpy()
-            for lo in range(0, len(items), _BLOCK):
-                block = items[lo:lo + _BLOCK]
-                lens = np.fromiter((len(x) for x in block), dtype=np.int64, count=len(block))
-                if lens.sum() == 0:
-                    continue
-                x = np.zeros((len(block), n), dtype=np.float32)
-                x[np.repeat(np.arange(len(block)), lens),
-                  np.concatenate([np.asarray(v, dtype=np.int64) for v in block])] = 1.0
-                acc += (x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(acc, 1))
-        yield pd.DataFrame({"ia": a.astype(np.int32), "ib": b.astype(np.int32),
-                            "bills": acc[a, b]})
-
-    return run
-
-
 def basket_pairs(line: DataFrame, min_support: float = 0.01,
-                 status: int = VALID_STATUS, dense_limit: int = DENSE_PAIR_LIMIT) -> DataFrame:
+                 status: int = VALID_STATUS) -> DataFrame:
     """Product pairs on at least ``min_support`` of bills: support, confidences, lift.
 
     A pair can only reach the support if both of its products do, so baskets
-    are first cut down to frequent products (an exact pruning step); there
-    are at most ``1 / min_support`` times the average basket size of them.
-
-    Pair counts are the off-diagonal cells of X^T X, X being the bills x
-    frequent-products 0/1 matrix. With up to ``dense_limit`` frequent
-    products every task sums X^T X over its own baskets in blocks and emits
-    at most one row per pair, which a partial aggregate then adds up, so no
-    bill's pairs are ever listed as rows. Above the limit the same counts
-    come from joining the pruned baskets with themselves on the bill.
+    are first cut down to frequent products (an exact pruning step) and then
+    joined with themselves on the bill. A bill's pairs are counted in the task
+    that lists them before they are shuffled.
     """
     baskets = (line.where((F.col("trangthai") == status) & F.col("hanghoa_id").isNotNull())
                .select("bill_id", "hanghoa_id").distinct())
@@ -451,28 +408,11 @@ def basket_pairs(line: DataFrame, min_support: float = 0.01,
     frequent = (baskets.groupBy("hanghoa_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= floor))
     kept = baskets.join(frequent.select("hanghoa_id"), "hanghoa_id", "left_semi")
-    n_frequent = frequent.count()
-    if 0 < n_frequent <= dense_limit:
-        # at most dense_limit rows, so the index is safe to broadcast
-        index = frequent.select(
-            "hanghoa_id", (F.row_number().over(Window.orderBy("hanghoa_id")) - 1)
-            .cast("int").alias("idx"))
-        per_bill = (kept.join(F.broadcast(index), "hanghoa_id")
-                    .groupBy("bill_id").agg(F.collect_list("idx").alias("items")))
-        counted = (per_bill.mapInPandas(_cooccurrence_blocks(n_frequent),
-                                        "ia int, ib int, bills bigint")
-                   .groupBy("ia", "ib").agg(F.sum("bills").alias("bills")))
-        ids_a = index.select(F.col("idx").alias("ia"), F.col("hanghoa_id").alias("product_a"))
-        ids_b = index.select(F.col("idx").alias("ib"), F.col("hanghoa_id").alias("product_b"))
-        pairs = (counted.where(F.col("bills") >= floor)
-                 .join(F.broadcast(ids_a), "ia").join(F.broadcast(ids_b), "ib")
-                 .select("product_a", "product_b", "bills"))
-    else:
-        a = kept.select("bill_id", F.col("hanghoa_id").alias("product_a"))
-        b = kept.select("bill_id", F.col("hanghoa_id").alias("product_b"))
-        pairs = (a.join(b, "bill_id").where(F.col("product_a") < F.col("product_b"))
-                 .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("bills"))
-                 .where(F.col("bills") >= floor))
+    a = kept.select("bill_id", F.col("hanghoa_id").alias("product_a"))
+    b = kept.select("bill_id", F.col("hanghoa_id").alias("product_b"))
+    pairs = (a.join(b, "bill_id").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("bills"))
+             .where(F.col("bills") >= floor))
     na = frequent.select(F.col("hanghoa_id").alias("product_a"), F.col("n").alias("na"))
     nb = frequent.select(F.col("hanghoa_id").alias("product_b"), F.col("n").alias("nb"))
     big_b = F.lit(float(max(total, 1)))

@@ -50,13 +50,15 @@ def customer_lifetime_value(bill: DataFrame, customer: DataFrame,
     return per_customer.join(homes, "khachhang_id", "left")
 
 
-def count_below(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:
+def count_below(df: DataFrame, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add ``out`` = number of rows whose ``value`` is strictly smaller (NULLs excluded).
 
     Distinct values are counted first; they are cut into ``buckets`` ranges at
     approximate quantiles, so every range holds a similar share of values and
     no task sees all of them. The only driver-side data is the cut points.
+    There are as many ranges as the session has shuffle partitions, unless given.
     """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
     cuts = sorted(set(counts.approxQuantile(value, [i / buckets for i in range(1, buckets)],
                                             0.001))) if buckets > 1 else []

@@ -15,7 +15,7 @@ from possum.functions.text import email_key, phone_key
 from possum.plans.workspace import checkpointed as _cut
 
 
-def connected_min_ids(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_min_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has ``node``; ``edges`` links nodes through shared keys as
@@ -27,7 +27,7 @@ def connected_min_ids(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200)
     reduced inside every task before the shuffle.
     """
     labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         per_key = (edges.join(labels, "node")
                    .groupBy("key").agg(F.min("label").alias("key_label")))
         per_node = (edges.join(per_key, "key")
@@ -43,7 +43,6 @@ def connected_min_ids(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200)
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def customer_identity_resolution(customer: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def customer_identity_resolution(customer: DataFrame) -> DataFrame:
 
 
 def product_affinity_rank(line: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                          max_rounds: int = 200, status: int = VALID_STATUS) -> DataFrame:
+                          status: int = VALID_STATUS) -> DataFrame:
     """Weighted PageRank of products on the co-purchase graph of valid lines.
 
     The weight of products i and j is the number of bills holding both. The
@@ -74,7 +73,8 @@ def product_affinity_rank(line: DataFrame, damping: float = 0.85, tol: float = 1
     into j is the sum over j's bills of (S_b - x_j), where S_b is the sum of
     x over the bill's products. So every round is two aggregates over the
     (bill, product) incidence table. Products with no partner spread their
-    rank evenly over all products.
+    rank evenly over all products. Each round shrinks the change by
+    ``damping`` at least, so the ranks settle to ``tol``, whatever the table.
     """
     incidence = (line.where((F.col("trangthai") == status) & F.col("hanghoa_id").isNotNull())
                  .select("bill_id", F.col("hanghoa_id").alias("node")).distinct())
@@ -88,7 +88,7 @@ def product_affinity_rank(line: DataFrame, damping: float = 0.85, tol: float = 1
     if n == 0:
         return nodes.select(F.col("node").alias("hanghoa_id"), F.lit(0.0).alias("rank"), "bills")
     ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
+    while True:
         x = (ranks.join(nodes, "node")
              .select("node", "bills", "weight", "rank",
                      F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).alias("x")))

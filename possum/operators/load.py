@@ -16,13 +16,8 @@ staged column (NULLs included), inserts staged rows whose key is new or NULL
 and deletes nothing. It refuses to run when one target row would match two
 staged rows, and when the staged rows carry a column the target lacks.
 
-Plan shape of the upsert at scale: the staged keys are few next to the
-target, so the target is split with a semi and an anti join against them.
-When the counted staged keys fit the session's broadcast threshold (a byte
-bound from the row count and key width) they are broadcast and the target is
-never shuffled; above it the same joins shuffle. Whole staged rows are never
-forced into a broadcast: only the updated rows meet them in a keyed join,
-whose strategy adaptive execution picks from measured sizes.
+The upsert is one full outer join of target and staged rows by key, so each
+side is read once; Spark picks the join's strategy from measured sizes.
 """
 
 from __future__ import annotations
@@ -38,9 +33,7 @@ from possum.functions.timefns import cut_to_millis_wall_clock, utc_instant
 from possum.plans.raw_store import RawStore
 from possum.sources.extract import extract_incremental
 
-# Bytes one staged key is taken to occupy in a broadcast hash relation
-# (value, hash entry and pointer overhead), per key column.
-BYTES_PER_KEY_COLUMN = 48
+_SIDE = "__side"
 
 
 class DuplicateMatchError(ValueError):
@@ -170,67 +163,49 @@ def schema_drift(staged_columns: list[str], target_columns: list[str]) -> list[t
 
 @dataclass
 class UpsertPlan:
-    untouched: DataFrame       # target rows with no staged match, unchanged
-    updated: DataFrame         # target rows that matched, with their new values
-    inserted: DataFrame        # staged rows with no target match
+    """The target after the merge; ``__side`` tells what happened to each row."""
 
-    @property
-    def merged(self) -> DataFrame:
-        """The whole target after the merge, in the target's column order."""
-        cols = self.updated.columns
-        return (self.untouched.select(*cols).unionByName(self.updated)
-                .unionByName(self.inserted.select(*cols)))
+    rows: DataFrame
 
+    def _of(self, side: str) -> DataFrame:
+        return self.rows.where(F.col(_SIDE) == side).drop(_SIDE)
 
-def keys_fit_broadcast(spark: SparkSession, rows: int | None, key_columns: int) -> bool:
-    """Whether ``rows`` keys fit the session's broadcast threshold (False if unknown)."""
-    if rows is None:
-        return False
-    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
-    return limit > 0 and rows * key_columns * BYTES_PER_KEY_COLUMN <= limit
+    @property
+    def updated(self) -> DataFrame:
+        """Target rows that matched, with their new values."""
+        return self._of("updated")
 
+    @property
+    def inserted(self) -> DataFrame:
+        """Staged rows with no target match."""
+        return self._of("inserted")
 
-def _bytes(text: str) -> int:
-    """A Spark size setting such as ``10485760b``, ``10m`` or ``-1`` in bytes."""
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = text.strip().lower().removesuffix("b")
-    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
+    @property
+    def merged(self) -> DataFrame:
+        """The whole target after the merge, in the target's column order."""
+        return self.rows.drop(_SIDE)
 
 
 def plan_upsert(target: DataFrame, staged: DataFrame, key: tuple[str, ...] | str = ("id",),
-                stamp_col: str = LOAD_STAMP, staged_rows: int | None = None) -> UpsertPlan:
-    """Lazy plan of the keyed merge (no duplicate check; see :func:`upsert`).
-
-    ``staged_rows`` is the counted staged row count; the staged keys are
-    broadcast only when that many keys fit the broadcast threshold.
-    """
-    key = (key,) if isinstance(key, str) else tuple(key)
-    keys = list(key)
+                stamp_col: str = LOAD_STAMP) -> UpsertPlan:
+    """Lazy plan of the keyed merge (no duplicate check; see :func:`upsert`)."""
+    keys = [key] if isinstance(key, str) else list(key)
     drift = [c for c, side, _ in schema_drift(staged.columns, target.columns) if side == "staged_only"]
     if drift:
         raise SchemaDriftError(f"staged columns missing from the target: {drift}")
-    small = keys_fit_broadcast(staged.sparkSession, staged_rows, len(keys))
-    staged_keys = staged.select(*keys).where(_not_null(key)).distinct()
-    if small:
-        staged_keys = F.broadcast(staged_keys)
-    touched = target.join(staged_keys, keys, "left_semi")
-    untouched = target.join(staged_keys, keys, "left_anti")
-
-    s = staged.select(*[F.col(c).alias(f"__s_{c}") for c in staged.columns])
-    cond = [touched[k] == s[f"__s_{k}"] for k in keys]
-    overwritten = set(staged.columns) - set(keys) - {stamp_col}
-    updated = touched.join(s, cond).select(*[
-        (F.col(f"__s_{c}") if c in overwritten else touched[c]).alias(c) for c in target.columns])
-
-    matched_keys = touched.select(*keys).distinct()
-    if small:
-        matched_keys = F.broadcast(matched_keys)
-    new_rows = staged.join(matched_keys, keys, "left_anti")
-    target_types = {f.name: f.dataType for f in target.schema.fields}
-    inserted = new_rows.select(*[
-        (F.col(c) if c in staged.columns else F.lit(None)).cast(target_types[c]).alias(c)
-        for c in target.columns])
-    return UpsertPlan(untouched=untouched, updated=updated, inserted=inserted)
+    old = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns], F.lit(True).alias("__old"))
+    new = staged.select(*[F.col(c).alias(f"__s_{c}") for c in staged.columns], F.lit(True).alias("__new"))
+    both = old.join(new, [F.col(f"__t_{k}") == F.col(f"__s_{k}") for k in keys], "full_outer")
+    kept = {*keys, stamp_col} | (set(target.columns) - set(staged.columns))
+    types = {f.name: f.dataType for f in target.schema.fields}
+
+    def value(c: str) -> F.Column:
+        given = (F.col(f"__s_{c}") if c in staged.columns else F.lit(None)).cast(types[c])
+        uses_old = F.col("__old").isNotNull() if c in kept else F.col("__new").isNull()
+        return F.when(uses_old, F.col(f"__t_{c}")).otherwise(given).alias(c)
+
+    side = F.when(F.col("__new").isNull(), "untouched").when(F.col("__old").isNull(), "inserted").otherwise("updated")
+    return UpsertPlan(both.select(*map(value, target.columns), side.alias(_SIDE)))
 
 
 def check_no_duplicate_matches(target: DataFrame, staged: DataFrame, key: tuple[str, ...]) -> None:
@@ -241,10 +216,10 @@ def check_no_duplicate_matches(target: DataFrame, staged: DataFrame, key: tuple[
 
 
 def upsert(target: DataFrame, staged: DataFrame, key: tuple[str, ...] | str = ("id",),
-           stamp_col: str = LOAD_STAMP, staged_rows: int | None = None) -> UpsertPlan:
+           stamp_col: str = LOAD_STAMP) -> UpsertPlan:
     """Checked keyed merge: fails on duplicate matches or new staged columns."""
     key = (key,) if isinstance(key, str) else tuple(key)
-    plan = plan_upsert(target, staged, key, stamp_col, staged_rows)
+    plan = plan_upsert(target, staged, key, stamp_col)
     check_no_duplicate_matches(target, staged, key)
     return plan
 
@@ -292,13 +267,12 @@ def load_table(store: RawStore, source: DataFrame, spec: TableSpec, run_ts: dt.d
             store.replace(spec.target, staged)
             return LoadResult(spec.target, "full", rows, rows, 0, run_ts, True, staging)
         target = store.read(spec.target)
-        plan = upsert(target, staged, spec.key, staged_rows=rows)
-        ins, upd = Observation("inserted"), Observation("updated")
-        merged = (plan.untouched.select(*target.columns)
-                  .unionByName(plan.updated.observe(upd, F.count(F.lit(1)).alias("n")))
-                  .unionByName(plan.inserted.observe(ins, F.count(F.lit(1)).alias("n"))))
-        store.replace(spec.target, merged)
-        n_ins, n_upd = int(ins.get["n"]), int(upd.get["n"])
+        plan = upsert(target, staged, spec.key)
+        merged = Observation("merged")
+        store.replace(spec.target, plan.rows.observe(
+            merged, F.count_if(F.col(_SIDE) == "inserted").alias("inserted"),
+            F.count_if(F.col(_SIDE) == "updated").alias("updated")).drop(_SIDE))
+        n_ins, n_upd = int(merged.get["inserted"]), int(merged.get["updated"])
         after = wm.stamp
         if n_ins and (after is None or run_ts > after):
             after = run_ts

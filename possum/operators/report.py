@@ -159,26 +159,28 @@ def _eligible_keys(t: PosTables, p: ReportParams) -> DataFrame:
             .groupBy(*BILL_KEY).agg(F.count(F.lit(1)).alias("k")))
 
 
-def _one_discount(t: PosTables, p: ReportParams, name: str, flag: str, out: str) -> DataFrame:
-    amounts = discount_amounts(t, p).where(F.col(flag))
-    return (_eligible_keys(t, p)
-            .join(amounts, ["store_code", "bill_id"])
-            .select(*BILL_KEY, (F.col(name) * F.col("k").cast("int")).cast(MONEY).alias(out)))
+def _by_kind(t: PosTables, p: ReportParams, kind: int, out: str) -> DataFrame:
+    amounts = (_valid_discounts(t, p).where(F.col("code1") == kind)
+               .groupBy("store_code", "bill_id").agg(F.sum("total").alias("amount")))
+    return (_eligible_keys(t, p).join(amounts, ["store_code", "bill_id"])
+            .select(*BILL_KEY, (F.col("amount") * F.col("k").cast("int")).cast(MONEY).alias(out)))
 
 
 def goods_discount(t: PosTables, p: ReportParams = ReportParams()) -> DataFrame:
     """Per bill key: sum of valid discounts pointing at a valid line of the bill."""
-    return _one_discount(t, p, "goods", "has_goods", "goods_discount")
+    amounts = discount_amounts(t, p).where("has_goods")
+    return (_eligible_keys(t, p).join(amounts, ["store_code", "bill_id"])
+            .select(*BILL_KEY, (F.col("goods") * F.col("k").cast("int")).cast(MONEY).alias("goods_discount")))
 
 
 def customer_discount(t: PosTables, p: ReportParams = ReportParams()) -> DataFrame:
     """Per bill key: sum of valid kind-3 discounts of the bill."""
-    return _one_discount(t, p, "customer", "has_customer", "customer_discount")
+    return _by_kind(t, p, CUSTOMER_DISCOUNT, "customer_discount")
 
 
 def invoice_discount(t: PosTables, p: ReportParams = ReportParams()) -> DataFrame:
     """Per bill key: sum of valid kind-4 discounts of the bill."""
-    return _one_discount(t, p, "invoice", "has_invoice", "invoice_discount")
+    return _by_kind(t, p, INVOICE_DISCOUNT, "invoice_discount")
 
 
 def report_rows(t: PosTables, p: ReportParams = ReportParams(),

@@ -6,6 +6,8 @@ and only ever touch paths the caller made.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
@@ -28,13 +35,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file in one go (create fails if it already exists)."""
+    """Write a small new file whole: under a temporary name first, then renamed.
+
+    Raises FileExistsError if ``path`` is there already.
+    """
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, False)
+    part = p.suffix(f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        fs.delete(part, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

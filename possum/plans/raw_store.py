@@ -5,7 +5,7 @@ reads it destroys the data. So a table here is a folder of immutable
 versions plus a commit log::
 
     <root>/<table>/v-000003-1a2b3c4d/      the rows of version 3 (Parquet)
-    <root>/<table>/_commits/000003-1a2b3c4d  written only after version 3 is whole;
+    <root>/<table>/_commits/000003           written only after version 3 is whole;
                                             it holds the version's location
 
 Replacing a table writes a new version, then its commit file, then points the
@@ -15,6 +15,10 @@ ignores (the replacement is rolled back); a run that stops after it but before
 re-pointing the catalog is finished by :meth:`RawStore.recover`, which also
 registers the tables again in a fresh session. Earlier versions stay for
 rollback; remove them with the storage's own retention rules.
+
+A commit's name is its number alone, one above the version that the store read
+last. Of two runs that start from one version the second to commit fails with
+:class:`ConflictError`, and no row of the first is lost.
 """
 
 from __future__ import annotations
@@ -34,11 +38,16 @@ def _same_path(path: str) -> str:
     return p[len("file:"):] if p.startswith("file:") else p
 
 
+class ConflictError(RuntimeError):
+    """Another run has replaced the table since this one read it."""
+
+
 class RawStore:
     def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._seen: dict[str, int] = {}    # the version of each table that this store read last
 
     # --- names and folders ---------------------------------------------------
 
@@ -54,14 +63,22 @@ class RawStore:
 
     def _commits(self, name: str) -> list[str]:
         return [n for n in fs.list_names(self.spark, f"{self.table_dir(name)}/_commits")
-                if not n.startswith(".")]
+                if not n.startswith(".") and not n.endswith(".tmp")]
 
-    def latest_version(self, name: str) -> str | None:
-        """Location of the newest committed version, or None if there is none."""
+    def _newest(self, name: str) -> list[str]:
+        """The lines of the newest commit: the version's location and, if given, a note."""
         commits = self._commits(name)
         if not commits:
-            return None
-        return fs.read_text(self.spark, f"{self.table_dir(name)}/_commits/{commits[-1]}").strip()
+            return []
+        return fs.read_text(self.spark, f"{self.table_dir(name)}/_commits/{commits[-1]}").splitlines()
+
+    def latest_version(self, name: str) -> str | None:
+        """Location of the newest committed version, or None if there is none."""
+        return next(iter(self._newest(name)), None)
+
+    def latest_note(self, name: str) -> str | None:
+        """What the run that wrote the newest version noted about it."""
+        return next(iter(self._newest(name)[1:]), None)
 
     # --- catalog ---------------------------------------------------------------
 
@@ -85,6 +102,8 @@ class RawStore:
         Covers a fresh session (nothing registered) and a run that committed a
         version but stopped before re-pointing the catalog.
         """
+        commits = self._commits(name)
+        self._seen[name] = int(commits[-1].split("-")[0]) if commits else 0
         latest = self.latest_version(name)
         if latest is None:
             return None
@@ -105,9 +124,9 @@ class RawStore:
     # --- writes ----------------------------------------------------------------
 
     def _next_token(self, name: str) -> str:
-        commits = self._commits(name)
-        seq = int(commits[-1].split("-")[0]) + 1 if commits else 1
-        return f"{seq:06d}-{uuid.uuid4().hex[:8]}"
+        if name not in self._seen:
+            self.recover(name)
+        return f"{self._seen[name] + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def write_version(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new, not yet committed version; returns its token."""
@@ -115,9 +134,15 @@ class RawStore:
         df.write.mode("errorifexists").parquet(f"{self.table_dir(name)}/v-{token}")
         return token
 
-    def commit_version(self, name: str, token: str, location: str | None = None) -> None:
+    def commit_version(self, name: str, token: str, location: str | None = None,
+                       note: str = "") -> None:
         location = location or f"{self.table_dir(name)}/v-{token}"
-        fs.write_text(self.spark, f"{self.table_dir(name)}/_commits/{token}", location)
+        number = token.split("-")[0]
+        try:
+            fs.write_text(self.spark, f"{self.table_dir(name)}/_commits/{number}", f"{location}\n{note}")
+        except FileExistsError:
+            raise ConflictError(f"{self.namespace}.{name} has a version {int(number)} from another run") from None
+        self._seen[name] = int(number)
         self._register(name, location)
 
     def adopt(self, name: str, location: str) -> None:
@@ -128,10 +153,10 @@ class RawStore:
         """
         self.commit_version(name, self._next_token(name), location)
 
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, note: str = "") -> str:
         """Write ``df`` whole, then make it the table's current version."""
         token = self.write_version(name, df)
-        self.commit_version(name, token)
+        self.commit_version(name, token, note=note)
         return token
 
     # --- run-scoped staging ----------------------------------------------------

@@ -46,5 +46,4 @@ def read_pos_tables(spark: SparkSession, folder: str, bill_table: str = "hoadon"
         bill=read_table(spark, folder, bill_table),
         line=read_table(spark, folder, "hoadon_chitiethanghoa"),
         discount=read_table(spark, folder, "hoadon_giamgia"),
-        customer=read_table(spark, folder, "khachhang"),
     )

@@ -33,26 +33,31 @@ def _gross() -> F.Column:
 # --- catch-up load and validation -------------------------------------------------
 
 
-def _upsert_batch(store: RawStore, target: str, batch: DataFrame, key: tuple[str, ...]) -> None:
-    """Clean names, stamp with this batch's instant and upsert into ``target``."""
+def _upsert_batch(store: RawStore, target: str, batch: DataFrame, key: tuple[str, ...], note: str) -> None:
+    """Clean names, stamp with this batch's instant and upsert into ``target``.
+
+    ``note`` names the batch. A batch whose version is already there is skipped.
+    """
+    if store.latest_note(target) == note:
+        return
     run_ts = dt.datetime.now(dt.timezone.utc)
     staged = L.stamp(L.normalize_columns(batch), run_ts)
     if not store.exists(target):
-        store.replace(target, staged)
+        store.replace(target, staged, note)
         return
     plan = L.upsert(store.read_files(target), staged, key)
-    store.replace(target, plan.merged)
+    store.replace(target, plan.merged, note)
 
 
 def load_available(stream: DataFrame, store: RawStore, target: str, checkpoint: str,
                    key: tuple[str, ...] = ("id",)) -> None:
     """Upsert everything that has arrived on ``stream`` into ``target``, then stop.
 
-    The stream position replaces the watermark. A replayed batch finds its
-    rows already matched: values are rewritten unchanged and stamps kept.
+    The stream position replaces the watermark. A replayed batch changes
+    nothing, as the version that it wrote carries its number.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        _upsert_batch(store, target, batch, key)
+        _upsert_batch(store, target, batch, key, f"batch {batch_id} of {checkpoint}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(each), checkpoint)
 

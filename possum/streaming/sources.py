@@ -12,11 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from possum.plans import fs
+from possum.sources.tables import table_path
+
 
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files named ``<table>.parquet`` or ``<table>-*.parquet`` in ``folder``."""
+    """Stream the files named ``<table>.parquet`` or ``<table>-*.parquet`` in ``folder``.
+
+    Where ``<table>.parquet`` is itself a folder, as Spark writes it, the
+    stream reads the parts in it.
+    """
     pattern = f"{{{table}.parquet,{table}-*.parquet}}"
+    if fs.is_folder(spark, table_path(folder, table)):
+        folder, pattern = table_path(folder, table), "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:

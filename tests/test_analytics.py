@@ -78,8 +78,7 @@ def test_rollup_levels_partition_the_report(spark, sf001):
     assert totals["store_month"] == totals["store"] == totals["month"] == totals["all"]
 
 
-@pytest.mark.parametrize("dense_limit", [2000, 0])
-def test_basket_pairs_match_brute_force(spark, dense_limit):
+def test_basket_pairs_match_brute_force(spark):
     from itertools import combinations
 
     rows = [(1, 10, 4), (1, 11, 4), (1, 12, 4), (1, 10, 4),       # repeated line
@@ -87,7 +86,7 @@ def test_basket_pairs_match_brute_force(spark, dense_limit):
             (4, 10, 4), (4, None, 4), (5, 13, 4), (6, 10, 4), (6, 11, 4), (6, 12, 4)]
     line = spark.createDataFrame(rows, "bill_id bigint, hanghoa_id bigint, trangthai int")
     got = {(r.product_a, r.product_b): (r.bills, r.lift) for r in
-           A.basket_pairs(line, min_support=0.3, dense_limit=dense_limit).collect()}
+           A.basket_pairs(line, min_support=0.3).collect()}
     baskets = {}
     for bill, item, status in rows:
         if status == 4 and item is not None:

@@ -34,24 +34,39 @@ def test_refresh_from_empty_matches_sql(spark, sf01):
                      reference_sql("bill_revenue_incremental"))
 
 
+def _matches_full_report(store, t):
+    full = report_rows(t).select(*REPORT_COLUMNS)
+    assert normalised(map(tuple, store.read_files("r").collect())) == normalised(map(tuple, full.collect()))
+
+
 def test_incremental_refresh_equals_full_report(spark, sf01):
     t = read_pos_tables(spark, sf01)
     store = RawStore(spark, new_run_folder(spark, "test-refresh"))
     refresh_report(store, "r", _before(t))
-    assert refresh_report(store, "r", t, since=CUT)
-    full = report_rows(t).select(*REPORT_COLUMNS)
-    got = store.read_files("r")
-    assert normalised(map(tuple, got.collect())) == normalised(map(tuple, full.collect()))
+    assert refresh_report(store, "r", t)
+    _matches_full_report(store, t)
+
+
+def test_edits_deletions_and_renamed_stores_leave_no_stale_rows(spark, sf001):
+    t = read_pos_tables(spark, sf001)
+    store = RawStore(spark, new_run_folder(spark, "test-refresh-edits"))
+    refresh_report(store, "r", t)
+    gone, invalid, moved = [r.bill_id for r in store.read_files("r").select("bill_id").distinct().orderBy("bill_id").limit(3).collect()]
+    code = store.read_files("r").where(F.col("bill_id") == moved).first().store_code
+    t.bill = (t.bill.where(F.col("id") != gone)
+              .withColumn("trangthai", F.when(F.col("id") == invalid, 1).otherwise(F.col("trangthai"))))
+    assert refresh_report(store, "r", t)
+    assert store.read_files("r").where(F.col("bill_id").isin(gone, invalid)).isEmpty()
+    _matches_full_report(store, t)
+    t.store = t.store.withColumn("name", F.when(F.col("code") == code, "Renamed").otherwise(F.col("name")))
+    assert refresh_report(store, "r", t)
+    _matches_full_report(store, t)
 
 
-def test_refresh_without_new_rows_leaves_the_table_alone(spark, sf001):
+def test_refresh_without_changes_leaves_the_table_alone(spark, sf001):
     t = read_pos_tables(spark, sf001)
     store = RawStore(spark, new_run_folder(spark, "test-refresh-none"))
     refresh_report(store, "r", t)
     version = store.latest_version("r")
-    latest = t.bill.agg(F.max("created_date")).first()[0]
-    for df in (t.shift, t.line, t.discount):
-        other = df.agg(F.max("created_date")).first()[0]
-        latest = max(latest, other) if other else latest
-    assert not refresh_report(store, "r", t, since=latest)
+    assert not refresh_report(store, "r", t)
     assert store.latest_version("r") == version
