@@ -87,7 +87,7 @@ def validate_bills(stream: DataFrame, shift: DataFrame, store: RawStore, target:
                         judged.where(F.col("_reason").isNotNull())
                         .select("id", "cuahang_id", F.col("_reason").alias("reason")))
             valid = judged.where(F.col("_reason").isNull()).select(*batch.columns)
-            _upsert_batch(store, target, valid, ("id",))
+            _upsert_batch(store, target, valid, ("id",), f"batch {batch_id} of {checkpoint}")
         finally:
             judged.unpersist()
 
