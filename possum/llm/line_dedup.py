@@ -71,14 +71,21 @@ def _word_sets(texts: DataFrame, least_words: int) -> DataFrame:
 
 
 def _pair_keys(sets: DataFrame, least: float) -> DataFrame:
-    """(key, i, place, n, bits): the pairs of neighbouring words that a matching line must share one of."""
+    """(key, before, i, place, n, bits): the pairs of neighbouring words that a matching line must share one of.
+
+    ``before`` is the key of the pair one word earlier, null for the first.
+    """
     n = F.size("words")
     # At most (1 - least) of the words of two matching lines belong to one line only, and each of
     # these parts two neighbours at most; so twice as many words and two more hold a common pair.
     last = F.least(n, F.ceil(F.lit(2 * (1 - least)) * n + 1e-9).cast("int") + 2)
-    pairs = F.when(n < 2, F.transform("words", lambda w: F.hash(w))).otherwise(
-        F.transform(F.slice("words", 1, F.greatest(last - 1, F.lit(1))), lambda w, i: F.hash(w, F.get("words", i + 1))))
-    return sets.select("place", n.alias("n"), "bits", F.posexplode(pairs).alias("i", "key"))
+
+    def pair(word: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.hash(F.get("words", i - 1), word))
+        return F.struct(F.hash(word, F.get("words", i + 1)).alias("key"), before.alias("before"))
+
+    pairs = F.transform(F.slice("words", 1, F.greatest(last - 1, F.lit(1))), pair)
+    return sets.select("place", n.alias("n"), "bits", F.posexplode(pairs).alias("i", "pair")).select("place", "n", "bits", "i", "pair.*")
 
 
 def _possible(least: float) -> Column:
@@ -113,9 +120,11 @@ def repeated_lines(texts: DataFrame, least: float = SIMILARITY, least_words: int
     settled = stored(_matching(met.where(_possible(least)).select("place", "earlier").distinct(), sets, least)
                      .select("place").distinct(), "line-matches")
     others = shared.select("key", F.col("place").alias("earlier"), F.col("n").alias("m"), F.col("i").alias("j"),
-                           F.col("bits").alias("other_bits"))
+                           F.col("bits").alias("other_bits"), F.col("before").alias("other_before"))
+    # Lines that also share the pair before have met there.
+    new = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
     rest = (shared.where("place > first.place").join(settled, "place", "left_anti").join(others, "key")
-            .where("earlier < place AND earlier > first.place").where(_possible(least)).select("place", "earlier").distinct())
+            .where("earlier < place AND earlier > first.place").where(new & _possible(least)).select("place", "earlier").distinct())
     gone = settled.union(_matching(rest, sets, least).select("place").distinct()).withColumn("gone", F.lit(True))
     return sets.select("line_hash", "place").join(gone, "place", "left").select(
         "line_hash", F.when(F.col("gone").isNull(), F.col("place")).alias("place"))
