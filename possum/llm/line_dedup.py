@@ -62,12 +62,15 @@ def _word_sets(texts: DataFrame, least_words: int) -> DataFrame:
     numbers = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), ordered)))
     first = (_lines(texts).groupBy(F.xxhash64("line").alias("line_hash"))
              .agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("line").alias("line")))
-    # A bit for each remainder of the words by 64: whether an odd number of words has it.
-    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda x, w: x.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)))))
+    def parities(half: int) -> Column:
+        """A bit for each of 64 remainders of the words by 128: whether an odd number of words has it."""
+        own = F.filter("words", lambda w: w.bitwiseAND(F.lit(64)) == 64 * half)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda x, w: x.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)))))
+
     return (first.where(F.size(_words(F.col("line"))) >= least_words)
             .select("line_hash", "place", F.transform(numbers, lambda x: (x.bitwiseAND(F.lit(2**32 - 1)) - F.lit(2**31)).cast("int")).alias("words"))
-            .withColumn("bits", bits))
+            .withColumn("bits", F.array(parities(0), parities(1))))
 
 
 def _pair_keys(sets: DataFrame, least: float) -> DataFrame:
@@ -92,7 +95,8 @@ def _possible(least: float) -> Column:
     """Whether sets of n and m words with a common pair at i and j can be similar enough."""
     n, m, i, j = (F.col(c) for c in ("n", "m", "i", "j"))
     common = F.least(i, j) + F.least(n - i, m - j) >= F.lit(least / (1 + least)) * (n + m) - 1e-6
-    return common & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= F.lit((1 - least) / (1 + least)) * (n + m) + 1e-6)
+    apart = sum(F.bit_count(F.get("bits", k).bitwiseXOR(F.get("other_bits", k))) for k in (F.lit(0), F.lit(1)))
+    return common & (apart <= F.lit((1 - least) / (1 + least)) * (n + m) + 1e-6)
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
