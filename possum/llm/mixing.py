@@ -90,8 +90,11 @@ def _block_uses(small: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     spark = small.sparkSession
     dealt = small.join(sources, small.source.eqNullSafe(sources.source)).withColumn("block", F.pmod("_place", "blocks"))
     before = Window.partitionBy("number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = stored(dealt.groupBy("number", "block", "blocks", "passes", "lacking").agg(F.sum("size").alias("size"))
-                    .withColumn("left", F.col("lacking") - F.coalesce(F.sum("size").over(before), F.lit(0))), "mix-blocks")
+    # Long documents leave some blocks empty. Turns count only the others, so that they have no gaps.
+    blocks = stored(dealt.groupBy("number", "block", "passes", "lacking").agg(F.sum("size").alias("size"))
+                    .withColumns({"left": F.col("lacking") - F.coalesce(F.sum("size").over(before), F.lit(0)),
+                                  "place": F.count("*").over(before), "filled": F.count("*").over(Window.partitionBy("number"))}),
+                    "mix-blocks")
     parted = blocks.where("left > 0 AND left < size").select("number", "block", "left")
     in_order = Window.partitionBy("number").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     cuts = (dealt.select("number", "block", "_place", "size").join(parted, ["number", "block"])
@@ -99,10 +102,10 @@ def _block_uses(small: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
             .where("middle < left").groupBy("number", "block").agg(F.max("_place").alias("cut")))
 
     # One row a source: the blocks it gives, pass after pass.
-    given = blocks.groupBy("number", "passes", "blocks").agg(F.count_if(F.col("left") > 0).alias("more")).collect()
+    given = blocks.groupBy("number", "passes", "filled").agg(F.count_if(F.col("left") > 0).alias("more")).collect()
     quotas = np.zeros(max((r.number for r in given), default=-1) + 1, dtype=np.int64)
     for r in given:
-        quotas[r.number] = r.passes * r.blocks + r.more
+        quotas[r.number] = r.passes * r.filled + r.more
     shards = max(1, int(quotas.sum()) // SHARD_BLOCKS)
 
     def drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,10 +117,10 @@ def _block_uses(small: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
                 yield pd.DataFrame({"number": number, "turn": turn, "shard": shard})
 
     turns = spark.range(shards).mapInPandas(drawn, "number int, turn long, shard long")
-    every = blocks.select("number", "block", (F.col("passes") + (F.col("left") > 0).cast("int")).alias("times"),
-                          "passes", "blocks", (F.col("left") < F.col("size")).alias("parted"))
+    every = blocks.select("number", "block", "place", (F.col("passes") + (F.col("left") > 0).cast("int")).alias("times"),
+                          "passes", "filled", (F.col("left") < F.col("size")).alias("parted"))
     used = (every.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("times")))).where("pass < times")
-            .withColumn("turn", F.col("pass") * F.col("blocks") + F.col("block"))
+            .withColumn("turn", F.col("pass") * F.col("filled") + F.col("place"))
             .join(turns, ["number", "turn"]).join(cuts, ["number", "block"], "left"))
     last = F.when((F.col("pass") < F.col("passes")) | ~F.col("parted"), F.lit(2**63 - 1)).otherwise(
         F.coalesce("cut", F.lit(-2**63 + 1)))

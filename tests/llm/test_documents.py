@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from possum.llm import language_id, mixing, packing, quality_classifier, quality_rules
 
@@ -102,6 +103,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.plan_mix(table(spark, [])).count() == 0
 
 
+def test_mix_of_long_documents_meets_its_targets(spark):
+    length = 300_000
+    docs = spark.range(24).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), F.lit(length)).alias("text"),
+                                  F.when(F.col("id") < 3, "a").when(F.col("id") < 12, "b").otherwise("c").alias("source"))
+    planned = mixing.plan_mix(docs).select("source", "target", F.size("shards").alias("uses")).collect()
+    for source in "abc":
+        own = [r for r in planned if r.source == source]
+        assert abs(length * sum(r.uses for r in own) - own[0].target) <= length, source
+
+
 def test_packed_documents_come_back_whole(spark):
     from tokenizers import Tokenizer
 
