@@ -6,7 +6,9 @@ centre. A tree is the array of all vectors in the order of their strings, in
 which those that share a prefix lie together. A search descends to the longest
 prefix that a query shares with others and then ascends, in all trees at once,
 until the prefixes of one length hold enough candidates. These are compared
-with the query exactly.
+with the query exactly. How many are enough depends on the vectors: in a table
+with more, some queries are first compared with all vectors, and the number
+doubles until the search finds nearly all of their neighbours.
 
 The arrays of all trees lie end to end and are cut into blocks of equal size,
 so no crowded region makes a large task. Equal vectors are indexed once.
@@ -31,8 +33,11 @@ BITS = 56
 LENGTH = BITS + (CENTRES - 1).bit_length()
 # Vectors from which the centres of the trees are learned; all others are only hashed and indexed.
 SAMPLE = 4096
-# Candidates at which the ascent stops, counted over all trees; also the size of a block.
+# Candidates at which the ascent stops at first, counted over all trees; also the size of a block.
 CANDIDATES = 65536
+# Queries that are compared with all vectors, and the part of their neighbours that the search must find.
+TRIALS = 200
+RECALL = 0.95
 
 
 def usable(vector: Column) -> Column:
@@ -134,18 +139,18 @@ def _arrays(vectors: DataFrame, forest: Forest) -> DataFrame:
     return placed.join(F.broadcast(offsets), "part").withColumn("rank", F.col("at") + F.col("start")).drop("part", "at", "start")
 
 
-def _visits(asked: DataFrame, size: int) -> DataFrame:
-    """A row for each block that has places within half a block of the query's own."""
-    rank, half = F.col("rank"), F.lit(size // 2)
+def _visits(asked: DataFrame, reach: int, size: int) -> DataFrame:
+    """A row for each block of ``size`` places that has some within half of ``reach`` of the query's own."""
+    rank, half = F.col("rank"), F.lit(reach // 2)
     return asked.withColumn("block", F.explode(F.sequence(
         F.floor(F.greatest(rank - half, F.lit(0)) / size), F.floor((rank + half) / size))))
 
 
-def _prefix_counts(size: int):
+def _prefix_counts(reach: int):
     levels = np.arange(LENGTH + 1, dtype=np.int64)
 
     def run(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        """Places of the block that share so many bits with each query, half a block away at most."""
+        """Places of the block that share so many bits with each query, half of ``reach`` away at most."""
         if queries.empty or block.empty:
             return pd.DataFrame({"v": [], "bits": [], "places": []})
         block = block.sort_values("rank")
@@ -157,8 +162,8 @@ def _prefix_counts(size: int):
             strings, start = block["string"].to_numpy()[inside], first + inside[0]
             string, rank = own["string"].to_numpy()[:, None], own["rank"].to_numpy()[:, None]
             low = string >> (LENGTH - levels) << (LENGTH - levels)
-            begin = np.maximum(np.searchsorted(strings, low), rank - size // 2 - start)
-            end = np.minimum(np.searchsorted(strings, low + (1 << (LENGTH - levels))), rank + size // 2 + 1 - start)
+            begin = np.maximum(np.searchsorted(strings, low), rank - reach // 2 - start)
+            end = np.minimum(np.searchsorted(strings, low + (1 << (LENGTH - levels))), rank + reach // 2 + 1 - start)
             places = np.maximum(end - begin, 0)
             out.append(pd.DataFrame({"v": np.repeat(own["v"].to_numpy(), len(levels)), "bits": np.tile(levels, len(own)),
                                      "places": places.ravel()}))
@@ -167,7 +172,7 @@ def _prefix_counts(size: int):
     return run
 
 
-def _compared(size: int, k: int):
+def _compared(reach: int, k: int):
     def run(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         """The k nearest of the block to each query, among those that share its prefix."""
         out = []
@@ -177,7 +182,7 @@ def _compared(size: int, k: int):
             tree, string, rank = (block[c].to_numpy() for c in ("tree", "string", "rank"))
             for q in queries.itertuples():
                 shift = LENGTH - q.bits
-                at = np.flatnonzero((tree == q.tree) & (string >> shift == q.string >> shift) & (np.abs(rank - q.rank) <= size // 2))
+                at = np.flatnonzero((tree == q.tree) & (string >> shift == q.string >> shift) & (np.abs(rank - q.rank) <= reach // 2))
                 own = np.asarray(q.vector, dtype=np.float64)
                 rough = squares[at] - 2 * vectors[at] @ own
                 if len(at) > k:
@@ -190,21 +195,60 @@ def _compared(size: int, k: int):
     return run
 
 
-def nearest_vectors(vectors: DataFrame, k: int, forest: Forest, candidates: int = CANDIDATES) -> DataFrame:
-    """(asked, v, score): about the k nearest of ``vectors`` (v, vector, asked) to each row with ``asked``, itself included."""
-    arrays = stored(_arrays(vectors, forest), "ranked-arrays")
-    block = F.floor(F.col("rank") / candidates).alias("block")
-    asked = stored(arrays.where("asked").select("v", "tree", "string", "rank", "vector"), "queries")
-    counted = (_visits(asked.drop("vector"), candidates).groupBy("block")
+def _search(arrays: DataFrame, asked: DataFrame, k: int, candidates: int, size: int) -> DataFrame:
+    """(asked, v, score): the k nearest of about so many candidates to each query."""
+    block = F.floor(F.col("rank") / size).alias("block")
+    counted = (_visits(asked.drop("vector"), candidates, size).groupBy("block")
                .cogroup(arrays.select(block, "tree", "string", "rank").groupBy("block"))
                .applyInPandas(_prefix_counts(candidates), "v long, bits int, places long"))
     level = (counted.groupBy("v", "bits").agg(F.sum("places").alias("places"))
              .groupBy("v").agg(F.coalesce(F.max(F.when(F.col("places") >= candidates, F.col("bits"))), F.lit(0)).alias("bits")))
-    search = _visits(asked.join(level, "v"), candidates)
+    search = _visits(asked.join(level, "v"), candidates, size)
     found = (search.groupBy("block").cogroup(arrays.select(block, "v", "tree", "string", "rank", "vector").groupBy("block"))
              .applyInPandas(_compared(candidates, k), "asked long, v long, score double"))
+    return _best(found.distinct(), k)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("asked").orderBy("score", "v")
-    return found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+
+
+def _all_compared(names: list[int], queries: np.ndarray, k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The k nearest of each batch to every query."""
+        for batch in batches:
+            if batch.num_rows:
+                vectors, v = _matrix(batch.column("vector")), batch.column("v").to_numpy()
+                for name, own in zip(names, queries):
+                    score = np.sqrt(((vectors - own) ** 2).sum(axis=1))
+                    best = np.argsort(score, kind="stable")[:k]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), name)), pa.array(v[best]), pa.array(score[best])],
+                                                     names=["asked", "v", "score"])
+    return run
+
+
+def _enough(arrays: DataFrame, asked: DataFrame, k: int, candidates: int) -> int:
+    """The candidates with which the search finds ``RECALL`` of the neighbours of some queries."""
+    places = arrays.count()
+    some = asked.where("tree = 0").orderBy(F.xxhash64("v"), "v").limit(TRIALS).select("v", "vector").collect()
+    if not some or arrays.where("tree = 0").count() <= candidates:
+        return candidates
+    names = [r.v for r in some]
+    near = arrays.where("tree = 0").select("v", "vector").mapInArrow(
+        _all_compared(names, np.array([r.vector for r in some], dtype=np.float64), k), "asked long, v long, score double")
+    exact = stored(_best(near, k).select("asked", "v"), "trial-neighbours")
+    trials, wanted, size = asked.where(F.col("v").isin(names)), exact.count(), candidates
+    while candidates <= places and _search(arrays, trials, k, candidates, size).join(exact, ["asked", "v"]).count() < RECALL * wanted:
+        candidates *= 2
+    return candidates
+
+
+def nearest_vectors(vectors: DataFrame, k: int, forest: Forest, candidates: int = CANDIDATES) -> DataFrame:
+    """(asked, v, score): about the k nearest of ``vectors`` (v, vector, asked) to each row with ``asked``, itself included."""
+    arrays = stored(_arrays(vectors, forest), "ranked-arrays")
+    asked = stored(arrays.where("asked").select("v", "tree", "string", "rank", "vector"), "queries")
+    return _search(arrays, asked, k, _enough(arrays, asked, k, candidates), candidates)
 
 
 def nearest_neighbours(rows: DataFrame, asked: Column, k: int = 10, vector: str = "embedding", key: str = "vec_id",

@@ -40,6 +40,13 @@ def test_recall_on_clustered_vectors(spark):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_recall_on_vectors_without_clusters(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).standard_normal((3000, 32)).astype(np.float32))]
+    found = search(spark, rows, k=5, candidates=400)
+    hits = sum(len({i for i, _ in near} & {i for i, _ in brute_force(rows, query_id, 5)}) for query_id, near in found.items())
+    assert hits >= 0.9 * 5 * 300
+
+
 def test_odd_vectors(spark):
     same = [1.0, 2.0]
     rows = [(i, same) for i in range(30)] + [(30, [1.0, 2.5]), (31, [9.0, 9.0])]
