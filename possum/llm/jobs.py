@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import (language_id, language_model, line_dedup, mixing, near_dedup, neighbours, packing, quality_classifier,
+from possum.llm import (concatenation, language_id, language_model, line_dedup, mixing, near_dedup, neighbours, packing, quality_classifier,
                         quality_rules, substring_dedup)
 from possum.sources.tables import table_path
 
@@ -85,12 +85,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
 
 
-def vocabulary_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_path() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    packed = packing.pack_documents(documents(spark, folder), vocabulary_path())
+    packed = packing.pack_documents(documents(spark, folder), tokenizer_path())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def cut_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies when all are joined and cut into sequences, with a checksum of the ids."""
+    cut = concatenation.concatenate_and_cut(documents(spark, folder), tokenizer_path())
+    return cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

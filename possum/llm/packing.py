@@ -11,97 +11,22 @@ that has room for it.
 
 from __future__ import annotations
 
-import base64
 import bisect
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.storage import stored
-from possum.llm.words import Words, hash_ranges, slices
+from possum.llm.word_tokens import token_ids
+from possum.llm.words import slices
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 # Sequences' worth of leftover pieces that one task packs again.
 REPACKED_SEQUENCES = 4096
-# Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
-
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space outside ASCII joins with ASCII white space into one token.
-_WHOLE = "[\u001c-\u001f\u0085   -     　]"
-
-
-class WordTokens:
-    """Token ids of texts, encoding each distinct word once.
-
-    The tokenizer never joins a word with the white space behind it, so a
-    text's ids are those of its words, each with the white space before it.
-    """
-
-    def __init__(self, path: str):
-        with open(path, "rb") as ranks:
-            pairs = (line.split() for line in ranks)
-            self.coder = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                                           mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.begin = np.zeros(1, dtype=np.int64)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and the bounds of each text's."""
-        words = Words(texts)
-        size = len(words.data)
-        # A unit runs from the end of the word before to the end of its word or of the text.
-        bounds = words.bounds[1:][np.diff(words.bounds) > 0]
-        ends = np.sort(np.concatenate((words.ends, bounds[words.space[bounds - 1]])))
-        starts = np.concatenate(([0], ends[:-1])).astype(np.int64)[:len(ends)]
-        at, known = pd.factorize(hash_ranges(words.padded, starts, ends))
-        keys = known.tolist()
-        if len(self.place) + len(keys) > REMEMBERED_WORDS:
-            self.forget()
-        new = [i for i, key in enumerate(keys) if key not in self.place]
-        if new:
-            example = np.zeros(len(keys), dtype=np.int64)
-            example[at[::-1]] = np.arange(len(at))[::-1]
-            raw = words.data.tobytes()
-            lists = [self.coder.encode_ordinary(raw[a:b].decode())
-                     for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
-            base = len(self.begin) - 1
-            self.place.update((keys[i], base + k) for k, i in enumerate(new))
-            self.begin = np.concatenate((self.begin, self.begin[-1] + np.cumsum([len(x) for x in lists])))
-            self.ids = np.concatenate((self.ids, np.array([i for x in lists for i in x], dtype=np.uint32)))
-        entry = np.fromiter(map(self.place.__getitem__, keys), dtype=np.int64, count=len(keys))[at]
-        length = self.begin[entry + 1] - self.begin[entry]
-        bounds = np.concatenate(([0], np.cumsum(length)))
-        ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.begin[entry] - bounds[:-1], length)]
-        return ids, bounds[np.searchsorted(ends, words.bounds, side="right")] if size else np.zeros_like(words.bounds)
-
-
-@cache
-def _word_tokens(path: str) -> WordTokens:
-    return WordTokens(path)
-
-
-def token_ids(texts: pa.Array, path: str) -> list[np.ndarray]:
-    """The ids of each text; a null text has none."""
-    texts = texts.fill_null("")
-    coder = _word_tokens(path)
-    ids, bounds = coder.encode(texts)
-    out = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    for i in np.flatnonzero(pc.match_substring_regex(texts, _WHOLE).to_numpy(zero_copy_only=False)):
-        out[i] = np.array(coder.coder.encode_ordinary(texts[int(i)].as_py()), dtype=np.uint32)
-    return out
 
 
 class OpenSequences:
@@ -220,9 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
                    end: int = END_OF_TEXT) -> DataFrame:
     """Token sequences of at most ``capacity`` ids that hold all documents of ``docs``.
 
-    ``tokenizer`` is the path of a byte-level vocabulary that every executor can
-    read: a line per token with its bytes in base64 and its id, which is also
-    its merge rank. A document is its text's ids and ``end``; a null or empty text is
+    ``tokenizer`` is the path of a byte-level tokenizer's JSON file that every
+    executor can read. A document is its text's ids and ``end``; a null or empty text is
     ``end`` alone. Only a document longer than a sequence is cut: its first
     piece takes the remainder, the others fill a sequence each.
 

@@ -122,7 +122,7 @@ def test_packed_documents_come_back_whole(spark):
     coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rng = random.Random(5)
     rows = [(i, rng.choice(["", " \n", " ", "é's "]) + made_up_text(rng, "abcdeé日,.'", rng.choice([3, 40, 700])), "aa", "s") for i in range(120)]
-    packed = packing.pack_documents(table(spark, rows + ODD), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    packed = packing.pack_documents(table(spark, rows + ODD), os.path.join(folder, "byte_bpe_50k.json")).collect()
     pieces, sequences = {}, {}
     for r in packed:
         pieces.setdefault(r.doc_id, []).append(r)
