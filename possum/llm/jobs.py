@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from possum.llm import (concatenation, language_id, language_model, line_dedup, mixing, near_dedup, neighbours, packing, quality_classifier,
-                        quality_rules, substring_dedup)
+from possum.llm import (concatenation, language_id, language_model, lexical_search, line_dedup, mixing, near_dedup, neighbours, packing,
+                        quality_classifier, quality_rules, substring_dedup)
 from possum.sources.tables import table_path
 
 # A document passes as good from this probability on.
@@ -100,3 +100,8 @@ def cut_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies when all are joined and cut into sequences, with a checksum of the ids."""
     cut = concatenation.concatenate_and_cut(documents(spark, folder), tokenizer_path())
     return cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))

@@ -82,10 +82,11 @@ class Words:
 
     ``data`` holds the UTF-8 bytes of all texts, ``starts`` and ``ends`` the
     byte range of each word, and words ``first[i]`` to ``first[i + 1]`` belong
-    to text i. A null text has no words.
+    to text i. A null text has no words. ``gap`` tells for each byte whether it
+    parts words, which white space does if nothing else is given.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, gap: np.ndarray = _SPACE):
         if texts.null_count:
             texts = texts.fill_null("")
         self.bounds = _bounds(texts)
@@ -96,7 +97,7 @@ class Words:
             begin = int(np.frombuffer(texts.buffers()[1], dtype=kind)[texts.offset])
             self.padded[:size] = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[begin:begin + size]
         self.data = self.padded[:size]
-        space = _SPACE[self.data]
+        space = gap[self.data]
         begins = ~space
         ends = begins.copy()
         begins[1:] &= space[:-1]
