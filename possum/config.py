@@ -60,6 +60,10 @@ DEFAULT_SPECS: tuple[TableSpec, ...] = (
     TableSpec("hoadon_giamgia", "raw_sql_hoadon_giamgia"),
 )
 
+# The raw table of each table that the report uses.
+REPORT_RAW_TABLES = {"store": "raw_cuahang", "shift": "raw_ca", "bill": "raw_transactions",
+                     "line": "raw_hoadon_chitiethanghoa", "discount": "raw_sql_hoadon_giamgia"}
+
 # Raw tables the raw namespace is expected to hold.
 DECLARED_RAW_TABLES: tuple[str, ...] = (
     "raw_cuahang", "raw_ca", "raw_customer", "raw_transactions",

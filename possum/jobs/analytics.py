@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from possum.operators import analytics as A
+from possum.operators import product_revenue
 from possum.operators.report import report_rows
 from possum.sources.tables import read_pos_tables, read_table
 
@@ -73,6 +74,11 @@ def product_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return A.product_sales_monthly(read_pos_tables(spark, folder))
 
 
+def product_net_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's net revenue by product and month; each month adds up to the report's."""
+    return product_revenue.product_net_revenue_monthly(read_pos_tables(spark, folder))
+
+
 def top_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: the ten goods with the largest amount, room time excluded."""
     return A.top_products_per_store(read_pos_tables(spark, folder))

@@ -12,19 +12,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.config import (DECLARED_RAW_TABLES, DEFAULT_RUN_TS, DEFAULT_SPECS, LOAD_STAMP,
-                           TableSpec)
+from possum.config import DECLARED_RAW_TABLES, DEFAULT_RUN_TS, DEFAULT_SPECS, REPORT_RAW_TABLES, TableSpec
 from possum.operators import load as L
-from possum.operators import report
+from possum.operators import refresh, report
+from possum.operators.resync import resync_frame, resync_table
 from possum.plans import fs
 from possum.plans.raw_store import RawStore
 from possum.plans.workspace import new_run_folder
 from possum.sources.extract import extract_full as _extract_full
 from possum.sources.extract import extract_incremental as _extract_incremental
 from possum.sources.extract import extract_with_lookback as _extract_with_lookback
-from possum.sources.tables import read_table, table_path
+from possum.sources.tables import read_pos_tables, read_table, table_path
 
 BILL_SPEC = TableSpec("hoadon", "raw_transactions")
+# The load of each table that the report uses.
+REPORT_SPECS = {part: next(s for s in DEFAULT_SPECS if s.target == target) for part, target in REPORT_RAW_TABLES.items()}
 LOAD_STAMP_RUN_TS = dt.datetime(2025, 12, 1, 2, 0, 0, 654321, tzinfo=dt.timezone.utc)
 
 
@@ -39,6 +41,15 @@ def store_with_raw_copy(spark: SparkSession, folder: str, purpose: str) -> RawSt
     return store
 
 
+def store_with_raw_layer(spark: SparkSession, folder: str, purpose: str) -> RawStore:
+    """A fresh store with the raw copies of the report's five tables that earlier loads left in the folder."""
+    store = store_with_raw_copy(spark, folder, purpose)
+    for spec in REPORT_SPECS.values():
+        if spec.source != "hoadon":
+            store.adopt(spec.target, table_path(folder, f"loaded_{spec.source}"))
+    return store
+
+
 def optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     path = table_path(folder, name)
     return read_table(spark, folder, name) if fs.exists(spark, path) else None
@@ -173,15 +184,32 @@ def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 def load_then_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily load, then the bill revenue report over the raw tables, read by name."""
     store, _ = run_daily_load(spark, folder, "load-then-report")
+    return report.bill_revenue(refresh.raw_report_tables(store))
+
+
+def load_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """The bill load from three days before the newest loaded bill on; the raw table after it."""
+    store = store_with_raw_copy(spark, folder, "load-lookback")
+    L.load_table(store, read_table(spark, folder, "hoadon"), BILL_SPEC, DEFAULT_RUN_TS, lookback=dt.timedelta(days=3))
+    return store.read_files("raw_transactions")
+
+
+def load_then_refresh_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily load into a filled raw layer, after which the stored report is brought up to date."""
+    store, name = store_with_raw_layer(spark, folder, "load-refresh"), "bill_revenue_report"
+    # A load from empty sources changes no table and stores the report as it stands before the run.
+    sources = read_pos_tables(spark, folder)
+    nothing = refresh.PosTables(**{part: getattr(sources, part).limit(0) for part in REPORT_SPECS})
+    refresh.load_and_refresh(store, name, nothing, REPORT_SPECS, DEFAULT_RUN_TS)
+    refresh.load_and_refresh(store, name, sources, REPORT_SPECS, DEFAULT_RUN_TS)
+    return store.read(name)
 
-    def raw(name: str) -> DataFrame:
-        store.recover(name)
-        return spark.table(f"{store.namespace}.{name}").drop(LOAD_STAMP)
 
-    t = report.PosTables(store=raw("raw_cuahang"), shift=raw("raw_ca"),
-                         bill=raw("raw_transactions"), line=raw("raw_hoadon_chitiethanghoa"),
-                         discount=raw("raw_sql_hoadon_giamgia"))
-    return report.bill_revenue(t)
+def raw_resync(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw table of the report brought level with its source; what changed in each."""
+    store = store_with_raw_layer(spark, folder, "raw-resync")
+    return resync_frame(spark, [resync_table(store, read_table(spark, folder, spec.source), spec, DEFAULT_RUN_TS)
+                                for spec in REPORT_SPECS.values()])
 
 
 def raw_audit(spark: SparkSession, folder: str) -> DataFrame:

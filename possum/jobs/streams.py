@@ -9,11 +9,15 @@ resumes from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from possum.jobs.load import store_with_raw_copy, new_store
+from possum.plans.workspace import new_run_folder
 from possum.sources.tables import read_table
 from possum.streaming import bills as S
+from possum.streaming.by_day import DayTable
 from possum.streaming.sources import table_stream
 
 
@@ -25,6 +29,15 @@ def load_stream(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_files("raw_transactions")
 
 
+def stream_load_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch-up load of the bill files into a raw copy stored by visit day; the table afterwards."""
+    root = new_run_folder(spark, "load-by-day")
+    table = DayTable(spark, f"{root}/raw_transactions")
+    table.replace_days(read_table(spark, folder, "raw_transactions"))
+    S.load_available_by_day(table_stream(spark, folder, "hoadon"), table, f"{root}/_checkpoints/load")
+    return table.read()
+
+
 def stream_validate_bills(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined bills with their reason; valid ones go into the raw copy."""
     store = store_with_raw_copy(spark, folder, "validate-bills")
@@ -41,6 +54,14 @@ def stream_hourly_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_files("hourly_store_revenue")
 
 
+def stream_hourly_store_revenue_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """The same without bills that were entered over three days after their hour."""
+    store = new_store(spark, "hourly-revenue-in-time")
+    S.hourly_store_revenue(S.entered_in_time(table_stream(spark, folder, "hoadon"), dt.timedelta(days=3)), store,
+                           "hourly_store_revenue", f"{store.root}/_checkpoints/hourly")
+    return store.read_files("hourly_store_revenue")
+
+
 def stream_bill_line_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per bill and store: valid line count, quantity and amount, kept current."""
     store = new_store(spark, "line-totals")

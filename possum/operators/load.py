@@ -23,7 +23,7 @@ side is read once; Spark picks the join's strategy from measured sizes.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from possum.config import LOAD_STAMP, TableSpec
 from possum.functions.timefns import cut_to_millis_wall_clock, utc_instant
 from possum.plans.raw_store import RawStore
-from possum.sources.extract import extract_incremental
+from possum.sources.extract import extract_incremental, max_cursor, read_jdbc_extract
 
 _SIDE = "__side"
 
@@ -97,7 +97,7 @@ class Watermark:
 
     @property
     def mode(self) -> str:
-        return "incremental" if self.stamp is not None else "full"
+        return "incremental" if self.cutoff is not None else "full"
 
 
 def watermark_of(target: DataFrame | None, source_tz: str = "UTC") -> Watermark:
@@ -241,14 +241,21 @@ class LoadResult:
 
 def load_table(store: RawStore, source: DataFrame, spec: TableSpec, run_ts: dt.datetime,
                *, source_tz: str = "UTC", on_watermark_error: str = "raise",
-               keep_staging_for=None) -> LoadResult:
+               lookback: dt.timedelta | None = None, keep_staging_for=None) -> LoadResult:
     """Load one source table into ``store`` (full when the target has no stamps).
 
+    The watermark is the time of the last load. With ``lookback`` it is the largest
+    loaded cursor less that time instead, so rows that were entered late and recent
+    edits arrive too (everything, if no loaded row has a cursor).
+
     ``keep_staging_for``, when given, is called with the staging table's
     DataFrame before it is dropped (to inspect what was staged).
     """
     run_ts = utc_instant(run_ts)
     wm = store_watermark(store, spec.target, source_tz, on_watermark_error)
+    if lookback is not None:
+        newest = max_cursor(store.read(spec.target), spec.cursor) if store.exists(spec.target) else None
+        wm = replace(wm, cutoff=None if newest is None else newest - lookback)
     extract = extract_incremental(source, wm.cutoff, spec.cursor)
     staged_df = stamp(normalize_columns(extract), run_ts)
 
@@ -281,6 +288,16 @@ def load_table(store: RawStore, source: DataFrame, spec: TableSpec, run_ts: dt.d
         store.drop_staging(staging)
 
 
+def load_database_table(store: RawStore, url: str, table: str, spec: TableSpec, run_ts: dt.datetime, *,
+                        num_partitions: int = 8, properties: dict | None = None, **options) -> LoadResult:
+    """:func:`load_table` from a table of a database, read in ranges of the key by several tasks.
+
+    The database itself picks the rows after the watermark.
+    """
+    source = read_jdbc_extract(store.spark, url, table, key=spec.key[0], num_partitions=num_partitions, properties=properties)
+    return load_table(store, source, spec, run_ts, **options)
+
+
 def load_table_checked(store: RawStore, source: DataFrame, spec: TableSpec,
                        run_ts: dt.datetime, **options) -> tuple:
     """:func:`load_table`, also telling whether the target exists afterwards and

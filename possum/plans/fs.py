@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    fs, p = _fs_path(spark, pattern)
+    return [str(s.getPath()) for s in fs.globStatus(p) or []]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file whole: under a temporary name first, then renamed.
 

@@ -7,6 +7,8 @@ scans of whatever query uses the frames.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ _STORE_KEYS = {"cuahang": "code", "ca": "cuahang_id", "hoadon": "cuahang_id",
                "hoadon_chitiethanghoa": "cuahang_id", "hoadon_giamgia": "cuahang_id",
                "khachhang": "cuahang_id", "raw_transactions": "cuahang_id"}
 
+# The file of each table that the report uses.
+TABLE_NAMES = {"store": "cuahang", "shift": "ca", "bill": "hoadon", "line": "hoadon_chitiethanghoa",
+               "discount": "hoadon_giamgia"}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -38,12 +44,22 @@ def pos_tables_from(store: DataFrame, shift: DataFrame, bill: DataFrame,
                      discount=discount, customer=customer)
 
 
-def read_pos_tables(spark: SparkSession, folder: str, bill_table: str = "hoadon") -> PosTables:
-    """The report tables of one folder. ``bill_table`` may name the raw copy."""
-    return PosTables(
-        store=read_table(spark, folder, "cuahang"),
-        shift=read_table(spark, folder, "ca"),
-        bill=read_table(spark, folder, bill_table),
-        line=read_table(spark, folder, "hoadon_chitiethanghoa"),
-        discount=read_table(spark, folder, "hoadon_giamgia"),
-    )
+class FolderTables(PosTables):
+    """The report tables of one folder, each opened when it is first asked for.
+
+    So a job runs on a folder that holds only the tables it uses.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: dict[str, str] = TABLE_NAMES):
+        self._open = lambda name: read_table(spark, folder, names[name])
+
+    store = cached_property(lambda self: self._open("store"))
+    shift = cached_property(lambda self: self._open("shift"))
+    bill = cached_property(lambda self: self._open("bill"))
+    line = cached_property(lambda self: self._open("line"))
+    discount = cached_property(lambda self: self._open("discount"))
+
+
+def read_pos_tables(spark: SparkSession, folder: str) -> PosTables:
+    """The report tables of one folder."""
+    return FolderTables(spark, folder)

@@ -13,15 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from possum.config import VALID_STATUS
-from possum.functions.timefns import micros_between
+from possum.config import LOAD_STAMP, VALID_STATUS
+from possum.functions.timefns import micros_between, micros_ntz
 from possum.operators import load as L
 from possum.operators.report import MONEY
 from possum.plans.raw_store import RawStore
+from possum.streaming.by_day import DayTable, merge_by_day
 from possum.streaming.sources import run_until_caught_up
 from possum.streaming.tables import read_batches, replace_keys, write_batch
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
+HOUR_US = 3_600_000_000
 
 
 def _gross() -> F.Column:
@@ -62,6 +64,19 @@ def load_available(stream: DataFrame, store: RawStore, target: str, checkpoint:
     run_until_caught_up(stream.writeStream.foreachBatch(each), checkpoint)
 
 
+def load_available_by_day(stream: DataFrame, table: DayTable, checkpoint: str, key: tuple[str, ...] = ("id",)) -> None:
+    """:func:`load_available` into a table stored by day; a batch rewrites only the days it changes.
+
+    A batch that changes no row writes nothing, and a replayed one finds its
+    rows stored already.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        staged = L.stamp(L.normalize_columns(batch), dt.datetime.now(dt.timezone.utc))
+        merge_by_day(table, staged, key, LOAD_STAMP, f"batch {batch_id} of {checkpoint}")
+
+    run_until_caught_up(stream.writeStream.foreachBatch(each), checkpoint)
+
+
 QUARANTINE_SCHEMA = "id bigint, cuahang_id string, reason string"
 
 
@@ -101,6 +116,18 @@ def quarantined(store: RawStore, quarantine: str = "bill_quarantine") -> DataFra
 # --- aggregates kept current ----------------------------------------------------------
 
 
+def entered_in_time(bills: DataFrame, lateness: dt.timedelta) -> DataFrame:
+    """Bills entered at most ``lateness`` after the end of the hour they started in, or at an unknown time.
+
+    Each bill is judged by its own times. So a file that arrives late drops no
+    bill, and the order of files does not matter.
+    """
+    start = micros_ntz("start")
+    hour_end = start - F.pmod(start, F.lit(HOUR_US)) + HOUR_US
+    return bills.where(F.col("created_date").isNull()
+                       | (micros_ntz("created_date") <= hour_end + lateness // dt.timedelta(microseconds=1)))
+
+
 def hourly_store_revenue(stream: DataFrame, store: RawStore, name: str, checkpoint: str) -> None:
     """Valid bills per store and hour of ``start``: bills, guests, gross sales.
 

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from possum import jobs
-from possum.config import PosTables
+from possum.config import DEFAULT_RUN_TS, PosTables
+from possum.jobs import load as load_jobs
 from possum.operators import reference_sql
-from possum.operators.refresh import refresh_report
+from possum.operators.load import load_table
+from possum.operators.refresh import load_and_refresh, raw_report_tables, refresh_report
 from possum.operators.report import REPORT_COLUMNS, report_rows
 from possum.plans.raw_store import RawStore
 from possum.plans.workspace import new_run_folder
@@ -70,3 +72,28 @@ def test_refresh_without_changes_leaves_the_table_alone(spark, sf001):
     version = store.latest_version("r")
     assert not refresh_report(store, "r", t)
     assert store.latest_version("r") == version
+
+
+def test_an_edited_bill_without_an_id_is_recomputed(spark, sf001):
+    t = read_pos_tables(spark, sf001)
+    store = RawStore(spark, new_run_folder(spark, "test-refresh-null"))
+    picked = report_rows(t).orderBy("bill_id").first().bill_id
+    t.bill = t.bill.withColumn("id", F.when(F.col("id") != picked, F.col("id")))
+    refresh_report(store, "r", t)
+    t.bill = t.bill.withColumn("sum", F.when(F.col("id").isNull(), F.col("sum") * 2).otherwise(F.col("sum")).cast("decimal(19,4)"))
+    assert refresh_report(store, "r", t)
+    _matches_full_report(store, t)
+
+
+def test_a_run_that_stopped_before_its_refresh_is_made_up_for(spark, sf001):
+    store = load_jobs.store_with_raw_layer(spark, sf001, "test-load-refresh")
+    sources, specs = read_pos_tables(spark, sf001), load_jobs.REPORT_SPECS
+    load_and_refresh(store, "r", _before(sources), specs, DEFAULT_RUN_TS)
+    # Loaded without a refresh, as if the run had stopped there.
+    load_table(store, sources.discount, specs["discount"], DEFAULT_RUN_TS)
+    load_and_refresh(store, "r", sources, specs, DEFAULT_RUN_TS)
+    _matches_full_report(store, raw_report_tables(store))
+    version = store.latest_version("r")
+    nothing = PosTables(**{part: getattr(sources, part).limit(0) for part in specs})
+    load_and_refresh(store, "r", nothing, specs, DEFAULT_RUN_TS)
+    assert store.latest_version("r") == version

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -18,7 +19,7 @@ from possum.streaming import bills as S
 from possum.streaming.sources import table_stream
 from tests.oracle import assert_same_rows, normalised
 
-WITH_SQL = ["stream_hourly_store_revenue", "stream_bill_line_totals", "stream_room_sessions",
+WITH_SQL = ["stream_hourly_store_revenue", "stream_hourly_store_revenue_watermarked", "stream_bill_line_totals", "stream_room_sessions",
             "stream_dedup_raw", "stream_discount_enrich", "stream_validate_bills"]
 
 
@@ -87,3 +88,12 @@ def test_dedup_adds_nothing_when_rerun(spark, sf01):
     S.dedup_by_key(table_stream(spark, sf01, "raw_transactions"), path, ck)
     assert spark.read.parquet(path).count() == n
     assert spark.read.parquet(path).select(F.countDistinct("id")).first()[0] == n
+
+
+def test_a_bill_at_the_limit_still_counts(spark):
+    hour, late = dt.datetime(2025, 3, 30, 2), dt.timedelta(days=3)
+    limit = hour + dt.timedelta(hours=1) + late
+    rows = [(1, hour, limit), (2, hour + dt.timedelta(minutes=59), limit), (3, hour, limit + dt.timedelta(microseconds=1)),
+            (4, hour, None), (5, hour + dt.timedelta(hours=1), limit + dt.timedelta(minutes=60))]
+    bills = spark.createDataFrame(rows, "id int, start timestamp_ntz, created_date timestamp_ntz")
+    assert sorted(r.id for r in S.entered_in_time(bills, late).collect()) == [1, 2, 4, 5]
