@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from possum.operators import customers as C
+from possum.operators import retention
 from possum.sources.tables import read_table
 
 
@@ -34,3 +37,13 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
 def customer_clusters_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Five behaviour groups of known customers by recency, frequency and spend."""
     return C.customer_clusters_kmeans(customer_lifetime_value(spark, folder))
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the customers of each first month, the share that came again in every later month."""
+    return retention.customer_retention_cohorts(read_table(spark, folder, "hoadon"))
+
+
+def customer_return_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each known customer is to come within 90 days after 22 July 2025."""
+    return retention.customer_return_prediction(read_table(spark, folder, "hoadon"), dt.date(2025, 7, 22))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from possum.config import DECLARED_RAW_TABLES, DEFAULT_RUN_TS, DEFAULT_SPECS, REPORT_RAW_TABLES, TableSpec
 from possum.operators import load as L
-from possum.operators import refresh, report
+from possum.operators import history, mart, refresh, report
 from possum.operators.resync import resync_frame, resync_table
 from possum.plans import fs
 from possum.plans.raw_store import RawStore
@@ -212,6 +212,27 @@ def raw_resync(spark: SparkSession, folder: str) -> DataFrame:
                                 for spec in REPORT_SPECS.values()])
 
 
+def revenue_gap_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """Why the report on the raw tables, as they are, differs from the one on their sources."""
+    store = store_with_raw_layer(spark, folder, "revenue-gap")
+    return report.revenue_gap_explained(read_pos_tables(spark, folder), refresh.raw_report_tables(store))
+
+
+def raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw bill copy as a history, brought up to date from the bills; all versions."""
+    store = new_store(spark, "raw-history")
+    store.replace("bill_history", history.first_versions(read_table(spark, folder, "raw_transactions")))
+    history.update_history(store, "bill_history", read_table(spark, folder, "hoadon"), DEFAULT_RUN_TS)
+    return store.read("bill_history")
+
+
+def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored sales mart's facts: a row per line sold."""
+    store = new_store(spark, "sales-mart")
+    mart.build_sales_mart(store, read_pos_tables(spark, folder), read_table(spark, folder, "khachhang"))
+    return store.read(mart.FACTS)
+
+
 def raw_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Presence, row count and latest stamp of each declared raw table."""
     store = store_with_raw_copy(spark, folder, "raw-audit")

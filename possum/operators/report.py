@@ -270,3 +270,32 @@ def bill_revenue_reconcile(t: PosTables, p: ReportParams = ReportParams()) -> Da
         goods.cast(MONEY).alias("goods"), customer.cast(MONEY).alias("customer"),
         invoice.cast(MONEY).alias("invoice"), total.alias("discount_total"),
         (F.col("gross_sales") - F.col("net_revenue") - total).cast(MONEY).alias("gap"))
+
+
+def revenue_gap_explained(source: PosTables, raw: PosTables, p: ReportParams = ReportParams()) -> DataFrame:
+    """Per store and month, why the report on ``raw`` differs from that on ``source``.
+
+    source_revenue - raw_revenue = not_loaded + left_out + changed - only_raw: bills
+    that the raw table lacks, bills that it has but its report leaves out, bills in
+    both reports, and bills in the raw report alone.
+    """
+    def bills(t: PosTables, side: str) -> DataFrame:
+        month = F.trunc("business_date", "month").alias("month")
+        return (report_rows(t, p).groupBy("store_code", month, "bill_id").agg(F.sum("net_revenue").alias("net"))
+                .select("store_code", "month", "bill_id", F.col("net").alias(side)))
+
+    keys = ["store_code", "month", "bill_id"]
+    # One shuffle brings both reports' rows of a bill together; a bill without an id is one bill of its month.
+    both = (bills(source, "s").unionByName(bills(raw, "r"), allowMissingColumns=True)
+            .groupBy(*keys).agg(F.max("s").alias("s"), F.max("r").alias("r")))
+    loaded = raw.bill.select(F.col("id").alias("bill_id")).distinct().withColumn("loaded", F.lit(True))
+    s, r = F.col("s"), F.col("r")
+
+    def total(value, when=F.lit(True)):
+        return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast(MONEY)
+
+    lacking = s.isNotNull() & r.isNull()
+    return both.join(loaded, "bill_id", "left").groupBy("store_code", "month").agg(
+        total(s).alias("source_revenue"), total(r).alias("raw_revenue"),
+        total(s, lacking & F.col("loaded").isNull()).alias("not_loaded"), total(s, lacking & F.col("loaded").isNotNull()).alias("left_out"),
+        total(r, s.isNull()).alias("only_raw"), total(s - r, s.isNotNull() & r.isNotNull()).alias("changed"))

@@ -6,8 +6,7 @@ and only ever touch paths the caller made.
 
 from __future__ import annotations
 
-import uuid
-
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,24 +39,31 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(s.getPath()) for s in fs.globStatus(p) or []]
 
 
+# The last line of a file that was written whole.
+_END = "end of file"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file whole: under a temporary name first, then renamed.
+    """Write a small new file, which only one of several writers can create.
 
     Raises FileExistsError if ``path`` is there already.
     """
     fs, p = _fs_path(spark, path)
-    part = p.suffix(f".{uuid.uuid4().hex}.tmp")
-    out = fs.create(part, False)
+    fs.mkdirs(p.getParent())
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as error:
+        if fs.exists(p):
+            raise FileExistsError(path) from error
+        raise
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(f"{text}\n{_END}\n".encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p) or not fs.rename(part, p):
-        fs.delete(part, False)
-        raise FileExistsError(path)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """What :func:`write_text` wrote; None if its run stopped before the file was whole."""
     fs, p = _fs_path(spark, path)
     stream = fs.open(p)
     try:
@@ -68,7 +74,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         while line is not None:
             lines.append(line)
             line = reader.readLine()
-        return "\n".join(lines)
+        return "\n".join(lines[:-1]) if lines and lines[-1] == _END else None
     finally:
         stream.close()
 

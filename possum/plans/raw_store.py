@@ -10,8 +10,8 @@ versions plus a commit log::
 
 Replacing a table writes a new version, then its commit file, then points the
 catalog entry ``<namespace>.<table>`` (an external table) at it. A run that
-stops before its commit file leaves a version nobody reads, which the next run
-ignores (the replacement is rolled back); a run that stops after it but before
+stops before its commit file is whole leaves a version nobody reads, which the next
+run ignores (the replacement is rolled back); a run that stops after it but before
 re-pointing the catalog is finished by :meth:`RawStore.recover`, which also
 registers the tables again in a fresh session. Earlier versions stay for
 rollback; remove them with the storage's own retention rules.
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,20 +66,24 @@ class RawStore:
         return [n for n in fs.list_names(self.spark, f"{self.table_dir(name)}/_commits")
                 if not n.startswith(".") and not n.endswith(".tmp")]
 
-    def _newest(self, name: str) -> list[str]:
-        """The lines of the newest commit: the version's location and, if given, a note."""
-        commits = self._commits(name)
-        if not commits:
-            return []
-        return fs.read_text(self.spark, f"{self.table_dir(name)}/_commits/{commits[-1]}").splitlines()
+    def _whole_commits(self, name: str) -> Iterator[list[str]]:
+        """The lines of each commit, newest first: the version's location and, if given, a note."""
+        for commit in reversed(self._commits(name)):
+            text = fs.read_text(self.spark, f"{self.table_dir(name)}/_commits/{commit}")
+            if text is not None:
+                yield text.splitlines()
 
     def latest_version(self, name: str) -> str | None:
         """Location of the newest committed version, or None if there is none."""
-        return next(iter(self._newest(name)), None)
+        return next((lines[0] for lines in self._whole_commits(name)), None)
+
+    def latest_note(self, name: str, ending: str | None = None) -> str | None:
+        """What the run that wrote the newest version noted about it.
 
-    def latest_note(self, name: str) -> str | None:
-        """What the run that wrote the newest version noted about it."""
-        return next(iter(self._newest(name)[1:]), None)
+        With ``ending``, the newest note that ends so, whichever version has it.
+        """
+        notes = (next(iter(lines[1:]), "") for lines in self._whole_commits(name))
+        return next((note for note in notes if ending is None or note.endswith(ending)), None)
 
     # --- catalog ---------------------------------------------------------------
 

@@ -35,12 +35,15 @@ def _gross() -> F.Column:
 # --- catch-up load and validation -------------------------------------------------
 
 
-def _upsert_batch(store: RawStore, target: str, batch: DataFrame, key: tuple[str, ...], note: str) -> None:
+def _upsert_batch(store: RawStore, target: str, batch: DataFrame, key: tuple[str, ...], batch_id: int, checkpoint: str) -> None:
     """Clean names, stamp with this batch's instant and upsert into ``target``.
 
-    ``note`` names the batch. A batch whose version is already there is skipped.
+    Each version notes its batch. A batch that is already in is skipped, even if
+    others have written since.
     """
-    if store.latest_note(target) == note:
+    ending = f" of {checkpoint}"
+    last, note = store.latest_note(target, ending), f"{batch_id}{ending}"
+    if last and int(last.removesuffix(ending)) >= batch_id:
         return
     run_ts = dt.datetime.now(dt.timezone.utc)
     staged = L.stamp(L.normalize_columns(batch), run_ts)
@@ -59,7 +62,7 @@ def load_available(stream: DataFrame, store: RawStore, target: str, checkpoint:
     nothing, as the version that it wrote carries its number.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        _upsert_batch(store, target, batch, key, f"batch {batch_id} of {checkpoint}")
+        _upsert_batch(store, target, batch, key, batch_id, checkpoint)
 
     run_until_caught_up(stream.writeStream.foreachBatch(each), checkpoint)
 
@@ -102,7 +105,7 @@ def validate_bills(stream: DataFrame, shift: DataFrame, store: RawStore, target:
                         judged.where(F.col("_reason").isNotNull())
                         .select("id", "cuahang_id", F.col("_reason").alias("reason")))
             valid = judged.where(F.col("_reason").isNull()).select(*batch.columns)
-            _upsert_batch(store, target, valid, ("id",), f"batch {batch_id} of {checkpoint}")
+            _upsert_batch(store, target, valid, ("id",), batch_id, checkpoint)
         finally:
             judged.unpersist()
 

@@ -34,10 +34,11 @@ class DayTable:
         self.spark, self.root, self.time, self.day = spark, root.rstrip("/"), time, day
 
     def _current(self) -> dict:
-        lists = [n for n in fs.list_names(self.spark, f"{self.root}/_lists") if n.isdigit()]
-        if not lists:
-            return {"number": 0, "note": None, "schema": {"fields": []}, "days": {}}
-        return json.loads(fs.read_text(self.spark, f"{self.root}/_lists/{lists[-1]}"))
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/_lists") if n.isdigit()]
+        number = int(names[-1]) if names else 0
+        texts = (fs.read_text(self.spark, f"{self.root}/_lists/{n}") for n in reversed(names))
+        text = next((t for t in texts if t is not None), '{"note": null, "schema": {"fields": []}, "days": {}}')
+        return json.loads(text) | {"number": number}
 
     def latest_note(self) -> str | None:
         """What the batch that wrote last noted about itself."""
@@ -84,7 +85,7 @@ class DayTable:
         kept = {} if days is None else {d: v for d, v in now["days"].items() if d not in days}
         folders = fs.matching_paths(self.spark, f"{self.root}/{self.day}=*/version={version}")
         fresh = {path.split("/")[-2].split("=", 1)[1]: version for path in folders}
-        text = json.dumps({"number": number, "note": note, "schema": rows.schema.jsonValue(), "days": kept | fresh})
+        text = json.dumps({"note": note, "schema": rows.schema.jsonValue(), "days": kept | fresh})
         fs.write_text(self.spark, f"{self.root}/_lists/{number:06d}", text)
 
 

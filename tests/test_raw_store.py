@@ -20,7 +20,8 @@ def test_an_interrupted_commit_is_rolled_back(spark):
     store.replace("t", spark.range(2))
     store.write_version("t", spark.range(5))
     # As left by a run that stopped while it wrote its commit.
-    fs.write_text(spark, f"{store.table_dir('t')}/_commits/000002.tmp", "")
+    system, path = fs._fs_path(spark, f"{store.table_dir('t')}/_commits/000002")
+    system.create(path, False).close()
     assert store.read_files("t").count() == 2
     store.replace("t", spark.range(3))
     assert store.read_files("t").count() == 3
@@ -48,7 +49,8 @@ def test_stream_over_a_folder_of_parts_and_a_replayed_batch(spark):
     load_available(table_stream(spark, base, "bill_lines"), store, "t", f"{base}/position")
     loaded = rows(store.read_files("t"))
     assert [r[:2] for r in loaded] == [(1, "a"), (1, "b"), (2, "c")]
-    # Without its last commit the stream takes the same batch for new.
+    # Another job writes, and without its last commit the stream takes the same batch for new.
+    store.replace("t", store.read_files("t"))
     fs.delete_own(spark, f"{base}/position/commits")
     load_available(table_stream(spark, base, "bill_lines"), store, "t", f"{base}/position")
     assert rows(store.read_files("t")) == loaded
