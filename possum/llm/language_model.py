@@ -8,8 +8,9 @@ count gives it, so every word has one, seen or not.
 
 Training covers all documents given: a few of them make a start, then every
 task goes on from there with its own texts, and the weights of all tasks are
-averaged. Word counts also cover all documents. They meet the words of the
-documents in one shuffle by word, to which frequent words send only sums.
+averaged. Word counts also cover all documents. Those of the ``DICTIONARY`` most
+frequent words are known to every task. The others meet the words of the
+documents in one shuffle by word.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from possum.llm.words import Words, slices, whole_groups
 CLASSES = 16
 FREQUENT = CLASSES * network.MEMBERS - 1
 ENDINGS = 24
+# Words whose counts all tasks hold, a few megabytes whatever the corpus.
+DICTIONARY = 1 << 17
 # Text that runs side by side through the network, and rows counted together, in bytes.
 SLICE_BYTES = 8 << 20
 COUNTED_BYTES = 16 << 20
@@ -46,9 +49,10 @@ _END = FREQUENT
 class Counts:
     """What scoring needs to know about all training words; its size does not depend on the corpus."""
 
-    frequent: np.ndarray      # hashes of the frequent words, sorted
-    number: np.ndarray        # the symbol of each, by falling frequency
-    count: np.ndarray         # the count of each frequent word, then that of the end
+    words: np.ndarray         # hashes of the dictionary's words, sorted
+    count: np.ndarray         # how often each occurs
+    symbol: np.ndarray        # the symbol of each that has one, else -1
+    ends: int                 # training documents
     tokens: int               # N
     different: int            # V
     by_ending: np.ndarray     # tokens and different words of each ending
@@ -67,53 +71,65 @@ def _endings(words: Words) -> np.ndarray:
     return (words.data[last].astype(np.int64) * 31 + words.data[before]) % ENDINGS
 
 
-def _symbols(words: Words, hashes: np.ndarray, frequent: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash stands in the sorted ``words``, -1 where it does not."""
+    if not len(words):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, at, -1)
+
+
+def _closed(words: Words, values: np.ndarray, end: int) -> np.ndarray:
+    """The words' values with ``end`` behind those of each text."""
+    return np.insert(values, words.first[1:], end)
+
+
+def _symbols(words: Words, places: np.ndarray, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all texts, each closed by the end, and where each text's begin."""
-    out = FREQUENT + 1 + _endings(words)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        out = np.where(frequent[at] == hashes, number[at], out)
-    first = words.first + np.arange(len(words.first))
-    full = np.full(len(out) + len(words.first) - 1, _END, dtype=np.int64)
-    text = np.repeat(np.arange(len(words.counts)), words.counts)
-    full[np.arange(len(out)) + text] = out
-    return full, first
+    known = np.append(counts.symbol, -1)[places]
+    return (_closed(words, np.where(known >= 0, known, FREQUENT + 1 + _endings(words)), _END),
+            words.first + np.arange(len(words.first)))
 
 
 def _often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words that make up enough of a slice to be frequent at all."""
+    """Counts of the words that make up enough of a slice to be in the dictionary at all."""
     for part in slices(batches, "text", SLICE_BYTES):
-        known, count = np.unique(lower_words(part.column("text"))[1], return_counts=True)
-        some = count * 8 * FREQUENT >= count.sum()
-        yield pa.RecordBatch.from_arrays([pa.array(known[some].view(np.int64)), pa.array(count[some])], names=["word", "n"])
+        count = pd.Series(lower_words(part.column("text"))[1]).value_counts(sort=False)
+        count = count[count * 8 * DICTIONARY >= count.sum()]
+        yield pa.RecordBatch.from_arrays([pa.array(count.index.to_numpy().view(np.int64)), pa.array(count.to_numpy())], names=["word", "n"])
 
 
-def _asked(frequent: np.ndarray):
-    """(word, ending, n, trained, id, mark): each different word of each text; of frequent words only a sum for a slice."""
+def _asked(dictionary: np.ndarray):
+    """(word, ending, n, trained, id, mark): each different rare word of each text, and one sum for each word of the dictionary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, ends_with = np.zeros(len(dictionary), dtype=np.int64), np.zeros(len(dictionary), dtype=np.int32)
         for part in slices(batches, "text", SLICE_BYTES):
             words, hashes = lower_words(part.column("text"))
-            text, ending = np.repeat(np.arange(part.num_rows), words.counts), _endings(words)
+            text, ending, place = np.repeat(np.arange(part.num_rows), words.counts), _endings(words), _places(dictionary, hashes)
             train = part.column("train").to_numpy(zero_copy_only=False).astype(bool)
-            often = np.isin(hashes, frequent)
-            known, at, n = np.unique(hashes[often & train[text]], return_index=True, return_counts=True)
-            own = np.flatnonzero(~often)
+            known = place >= 0
+            held += np.bincount(place[known & train[text]], minlength=len(dictionary))
+            ends_with[place[known]] = ending[known]
+            own = np.flatnonzero(~known)
             pair = pd.factorize(hashes[own] ^ (text[own].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))[0]
-            head, size = np.unique(pair, return_index=True)[1], np.bincount(pair)
-            rows, none = own[head], len(known)
-            take = pa.array(np.concatenate((np.zeros(none, dtype=np.int64), text[rows])), mask=np.arange(none + len(rows)) < none)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate((known, hashes[rows])).view(np.int64)),
-                 pa.array(np.concatenate((ending[often & train[text]][at], ending[rows])).astype(np.int32)),
-                 pa.array(np.concatenate((n, size)).astype(np.int64)),
-                 pa.array(np.concatenate((n, size * train[text[rows]])).astype(np.int64)),
-                 part.column("id").take(take), part.column("mark").take(take)],
-                names=["word", "ending", "n", "trained", "id", "mark"])
+            size = np.bincount(pair)
+            head = np.zeros(len(size), dtype=np.int64)
+            head[pair[::-1]] = own[::-1]
+            take = pa.array(text[head])
+            yield _questions(hashes[head], ending[head], size, size * train[text[head]],
+                             part.column("id").take(take), part.column("mark").take(take))
+        some = np.flatnonzero(held)
+        yield _questions(dictionary[some], ends_with[some], held[some], held[some], pa.nulls(len(some), pa.int64()), pa.nulls(len(some), pa.int32()))
     return run
 
 
+def _questions(word: np.ndarray, ending: np.ndarray, n: np.ndarray, trained: np.ndarray, ids: pa.Array, mark: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending.astype(np.int32)), pa.array(n.astype(np.int64)),
+                                       pa.array(trained.astype(np.int64)), ids, mark], names=["word", "ending", "n", "trained", "id", "mark"])
+
+
 def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over the rare words of each text, and rows without an id: the count of a frequent word, or sums of an ending."""
+    """Sums over the rare words of each text, and rows without an id: the count of a word of the dictionary, or sums of an ending."""
     for table in whole_groups(batches, "word", COUNTED_BYTES):
         word, n, trained, ending = (table[c].to_numpy() for c in ("word", "n", "trained", "ending"))
         heads = np.flatnonzero(np.diff(word, prepend=word[0] - 1 if word[0] > -2**63 else 0))
@@ -126,7 +142,7 @@ def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows(len(docs), id=docs["id"].to_numpy(), mark=docs["mark"].to_numpy(),
                     log_count=docs["log_count"].to_numpy(), known=docs["known"].to_numpy())
         often = ~rare[heads]
-        yield _rows(int(often.sum()), word=word[heads][often], tokens=total[often])
+        yield _rows(int(often.sum()), word=word[heads][often], ending=ending[heads][often], tokens=total[often])
         some = ~often & (total > 0)
         tokens = np.bincount(ending[heads][some], weights=total[some], minlength=ENDINGS).astype(np.int64)
         yield _rows(ENDINGS, ending=np.arange(ENDINGS), tokens=tokens, different=np.bincount(ending[heads][some], minlength=ENDINGS))
@@ -145,26 +161,32 @@ def _rows(count: int, **columns: np.ndarray) -> pa.RecordBatch:
 def count_words(texts: DataFrame) -> tuple[Counts, DataFrame]:
     """Counts of the words of all training texts, and (id, mark, log_count, known) of each text's rare words."""
     often = (texts.where("train").mapInArrow(_often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
-    frequent = np.array([r.word for r in often], dtype=np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    answers = stored(texts.mapInArrow(_asked(frequent[order]), "word long, ending int, n long, trained long, id long, mark int")
+             .orderBy(F.desc("n"), "word").limit(DICTIONARY).toPandas()["word"].to_numpy(dtype=np.int64))
+    order = np.argsort(often.view(np.uint64))
+    words = often.view(np.uint64)[order]
+    answers = stored(texts.mapInArrow(_asked(words), "word long, ending int, n long, trained long, id long, mark int")
                      .repartition("word").sortWithinPartitions("word").mapInArrow(_answered, _ANSWERS), "word-counts")
-    exact = {r.word: r.n for r in answers.where("word IS NOT NULL").groupBy("word").agg(F.sum("tokens").alias("n")).collect()}
-    by_ending = np.zeros((2, ENDINGS), dtype=np.int64)
-    for r in answers.where("ending IS NOT NULL").groupBy("ending").agg(F.sum("tokens"), F.sum("different")).collect():
-        by_ending[:, r[0]] = r[1], r[2]
+    exact = answers.where("word IS NOT NULL").groupBy("word", "ending").agg(F.sum("tokens").alias("n")).toPandas()
+    place = _places(words, exact["word"].to_numpy(dtype=np.int64).view(np.uint64))
+    count, symbol = np.zeros(len(words), dtype=np.int64), np.where(order < FREQUENT, order, -1)
+    count[place] = exact["n"]
+    # The network takes a word without a symbol of its own for one of its ending.
+    shared = exact[symbol[place] < 0]
+    by_ending = np.stack([np.bincount(shared["ending"].astype(np.int64), weights=w, minlength=ENDINGS) for w in (shared["n"], None)]).astype(np.int64)
+    for r in answers.where("word IS NULL AND ending IS NOT NULL").groupBy("ending").agg(F.sum("tokens"), F.sum("different")).collect():
+        by_ending[:, r[0]] += r[1], r[2]
     ends = texts.where("train").count()
-    count = np.array([exact[r.word] for r in often] + [0] * (FREQUENT - len(often)) + [ends])
-    counts = Counts(frequent[order], order, count, int(count.sum() + by_ending[0].sum()),
-                    len(often) + (ends > 0) + int(by_ending[1].sum()), by_ending)
+    own = count[symbol >= 0]
+    counts = Counts(words, count, symbol, ends, int(own.sum()) + ends + int(by_ending[0].sum()),
+                    len(own) + (ends > 0) + int(by_ending[1].sum()), by_ending)
     return counts, answers.where("id IS NOT NULL").groupBy("id", "mark").agg(F.sum("log_count").alias("log_count"), F.sum("known").alias("known"))
 
 
 def _trained(start: network.Weights, counts: Counts, seen: float, passes: int, lanes: int):
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in slices(batches, "text", SLICE_BYTES):
-            yield _symbols(*lower_words(part.column("text")), counts.frequent, counts.number)
+            words, hashes = lower_words(part.column("text"))
+            yield _symbols(words, _places(counts.words, hashes), counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, some = network.Trainer(start, seen), False
@@ -182,7 +204,7 @@ def train_network(texts: DataFrame, counts: Counts) -> network.Weights:
     """The network's weights after one pass over all training texts."""
     weights = network.new_weights(CLASSES, ENDINGS)
     texts = texts.where("train")
-    share = min(1.0, STARTING_TEXTS / max(counts.count[_END], 1))
+    share = min(1.0, STARTING_TEXTS / max(counts.ends, 1))
     few = texts.where(F.pmod(F.xxhash64("id", "mark"), F.lit(1 << 20)) < int(share * (1 << 20))).repartition(1).sortWithinPartitions("id", "mark")
     for part, how in ((few, (0.02, STARTING_PASSES, STARTING_LANES)), (texts, (20.0, 1, network.LANES))):
         averaged = part.mapInArrow(_trained(weights, counts, *how), "at int, value double").groupBy("at").agg(F.avg("value").alias("value"))
@@ -199,11 +221,12 @@ def _scored(weights: network.Weights, counts: Counts):
         shared = np.log10(counts.by_ending.sum(axis=0) + 1)
         for part in slices(batches, "text", SLICE_BYTES):
             words, hashes = lower_words(part.column("text"))
-            symbols, first = _symbols(words, hashes, counts.frequent, counts.number)
+            places = _places(counts.words, hashes)
+            symbols, first = _symbols(words, places, counts)
             value = network.score(weights, symbols, first) / np.log(10)
+            count = _closed(words, np.append(counts.count, 0)[places], counts.ends)
             rare = symbols > _END
-            value[rare] -= shared[symbols[rare] - _END - 1]
-            count = np.where(rare, 0, counts.count[np.minimum(symbols, _END)])
+            value[rare] += np.log10(count[rare] + 1) - shared[symbols[rare] - _END - 1]
             sums = (np.add.reduceat(x, first[:-1]) for x in (value, np.log10(count + 1), (count > 0).astype(np.int64)))
             yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(np.diff(first)), *map(pa.array, sums)],
                                              names=["id", "mark", "train", "n_tokens", "own", "often", "often_known"])

@@ -10,6 +10,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
+from possum.llm import language_model
 from possum.llm.language_model import score_documents
 
 SCHEMA = "doc_id long, text string, score string"
@@ -52,11 +53,20 @@ def test_learns_the_order_of_words(spark):
     assert all(r.score < 0 for r in found)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("dictionary", [2, 1 << 17])
+def test_odd_rows(spark, monkeypatch, dictionary):
+    monkeypatch.setattr(language_model, "DICTIONARY", dictionary)
     rows = [(1, None), (2, ""), (3, "one  Two\ttwo"), (3, "one  Two\ttwo"), (None, "É é three"), (5, "one unseen"), (6, "a " * 3000), (7, "two")]
     check_counts(rows, scored(spark, rows))
 
 
+def test_words_outside_the_dictionary_are_counted_too(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "DICTIONARY", 30)
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(80)))) for i in range(300)]
+    check_counts(rows, scored(spark, rows))
+
+
 def test_nothing_to_learn_from(spark):
     assert scored(spark, []) == []
     assert [r.n_known for r in scored(spark, [(5, "some words")])] == [0]
