@@ -49,9 +49,8 @@ _END = FREQUENT
 class Counts:
     """What scoring needs to know about all training words; its size does not depend on the corpus."""
 
-    words: np.ndarray         # hashes of the dictionary's words, sorted
+    words: pd.Index           # hashes of the dictionary's words by falling frequency; the first have symbols
     count: np.ndarray         # how often each occurs
-    symbol: np.ndarray        # the symbol of each that has one, else -1
     ends: int                 # training documents
     tokens: int               # N
     different: int            # V
@@ -71,23 +70,15 @@ def _endings(words: Words) -> np.ndarray:
     return (words.data[last].astype(np.int64) * 31 + words.data[before]) % ENDINGS
 
 
-def _places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Where each hash stands in the sorted ``words``, -1 where it does not."""
-    if not len(words):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[at] == hashes, at, -1)
-
-
 def _closed(words: Words, values: np.ndarray, end: int) -> np.ndarray:
     """The words' values with ``end`` behind those of each text."""
     return np.insert(values, words.first[1:], end)
 
 
-def _symbols(words: Words, places: np.ndarray, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of all texts, each closed by the end, and where each text's begin."""
-    known = np.append(counts.symbol, -1)[places]
-    return (_closed(words, np.where(known >= 0, known, FREQUENT + 1 + _endings(words)), _END),
+def _symbols(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of all texts, each closed by the end, and where each text's begin; ``places`` are those in the dictionary."""
+    known = (places >= 0) & (places < FREQUENT)
+    return (_closed(words, np.where(known, places, FREQUENT + 1 + _endings(words)), _END),
             words.first + np.arange(len(words.first)))
 
 
@@ -99,13 +90,13 @@ def _often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(count.index.to_numpy().view(np.int64)), pa.array(count.to_numpy())], names=["word", "n"])
 
 
-def _asked(dictionary: np.ndarray):
+def _asked(dictionary: pd.Index):
     """(word, ending, n, trained, id, mark): each different rare word of each text, and one sum for each word of the dictionary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, ends_with = np.zeros(len(dictionary), dtype=np.int64), np.zeros(len(dictionary), dtype=np.int32)
         for part in slices(batches, "text", SLICE_BYTES):
             words, hashes = lower_words(part.column("text"))
-            text, ending, place = np.repeat(np.arange(part.num_rows), words.counts), _endings(words), _places(dictionary, hashes)
+            text, ending, place = np.repeat(np.arange(part.num_rows), words.counts), _endings(words), dictionary.get_indexer(hashes)
             train = part.column("train").to_numpy(zero_copy_only=False).astype(bool)
             known = place >= 0
             held += np.bincount(place[known & train[text]], minlength=len(dictionary))
@@ -119,7 +110,7 @@ def _asked(dictionary: np.ndarray):
             yield _questions(hashes[head], ending[head], size, size * train[text[head]],
                              part.column("id").take(take), part.column("mark").take(take))
         some = np.flatnonzero(held)
-        yield _questions(dictionary[some], ends_with[some], held[some], held[some], pa.nulls(len(some), pa.int64()), pa.nulls(len(some), pa.int32()))
+        yield _questions(dictionary.to_numpy()[some], ends_with[some], held[some], held[some], pa.nulls(len(some), pa.int64()), pa.nulls(len(some), pa.int32()))
     return run
 
 
@@ -162,31 +153,32 @@ def count_words(texts: DataFrame) -> tuple[Counts, DataFrame]:
     """Counts of the words of all training texts, and (id, mark, log_count, known) of each text's rare words."""
     often = (texts.where("train").mapInArrow(_often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "word").limit(DICTIONARY).toPandas()["word"].to_numpy(dtype=np.int64))
-    order = np.argsort(often.view(np.uint64))
-    words = often.view(np.uint64)[order]
+    words = pd.Index(often.view(np.uint64))
     answers = stored(texts.mapInArrow(_asked(words), "word long, ending int, n long, trained long, id long, mark int")
                      .repartition("word").sortWithinPartitions("word").mapInArrow(_answered, _ANSWERS), "word-counts")
     exact = answers.where("word IS NOT NULL").groupBy("word", "ending").agg(F.sum("tokens").alias("n")).toPandas()
-    place = _places(words, exact["word"].to_numpy(dtype=np.int64).view(np.uint64))
-    count, symbol = np.zeros(len(words), dtype=np.int64), np.where(order < FREQUENT, order, -1)
+    place = words.get_indexer(exact["word"].to_numpy(dtype=np.int64).view(np.uint64))
+    count = np.zeros(len(words), dtype=np.int64)
     count[place] = exact["n"]
     # The network takes a word without a symbol of its own for one of its ending.
-    shared = exact[symbol[place] < 0]
+    shared = exact[place >= FREQUENT]
     by_ending = np.stack([np.bincount(shared["ending"].astype(np.int64), weights=w, minlength=ENDINGS) for w in (shared["n"], None)]).astype(np.int64)
     for r in answers.where("word IS NULL AND ending IS NOT NULL").groupBy("ending").agg(F.sum("tokens"), F.sum("different")).collect():
         by_ending[:, r[0]] += r[1], r[2]
     ends = texts.where("train").count()
-    own = count[symbol >= 0]
-    counts = Counts(words, count, symbol, ends, int(own.sum()) + ends + int(by_ending[0].sum()),
+    own = count[:FREQUENT]
+    counts = Counts(words, count, ends, int(own.sum()) + ends + int(by_ending[0].sum()),
                     len(own) + (ends > 0) + int(by_ending[1].sum()), by_ending)
     return counts, answers.where("id IS NOT NULL").groupBy("id", "mark").agg(F.sum("log_count").alias("log_count"), F.sum("known").alias("known"))
 
 
 def _trained(start: network.Weights, counts: Counts, seen: float, passes: int, lanes: int):
+    frequent = counts.words[:FREQUENT]
+
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in slices(batches, "text", SLICE_BYTES):
             words, hashes = lower_words(part.column("text"))
-            yield _symbols(words, _places(counts.words, hashes), counts)
+            yield _symbols(words, frequent.get_indexer(hashes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, some = network.Trainer(start, seen), False
@@ -221,13 +213,13 @@ def _scored(weights: network.Weights, counts: Counts):
         shared = np.log10(counts.by_ending.sum(axis=0) + 1)
         for part in slices(batches, "text", SLICE_BYTES):
             words, hashes = lower_words(part.column("text"))
-            places = _places(counts.words, hashes)
-            symbols, first = _symbols(words, places, counts)
+            places = counts.words.get_indexer(hashes)
+            symbols, first = _symbols(words, places)
             value = network.score(weights, symbols, first) / np.log(10)
             count = _closed(words, np.append(counts.count, 0)[places], counts.ends)
-            rare = symbols > _END
-            value[rare] += np.log10(count[rare] + 1) - shared[symbols[rare] - _END - 1]
-            sums = (np.add.reduceat(x, first[:-1]) for x in (value, np.log10(count + 1), (count > 0).astype(np.int64)))
+            log_count, rare = np.log10(count + 1), symbols > _END
+            value[rare] += log_count[rare] - shared[symbols[rare] - _END - 1]
+            sums = (np.add.reduceat(x, first[:-1]) for x in (value, log_count, (count > 0).astype(np.int64)))
             yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(np.diff(first)), *map(pa.array, sums)],
                                              names=["id", "mark", "train", "n_tokens", "own", "often", "often_known"])
     return run
