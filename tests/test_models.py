@@ -3,6 +3,7 @@ brute force, error bounds or held-out accuracy where it is not."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -134,3 +135,15 @@ def test_forecast_beats_the_seasonal_naive_on_held_out_days(spark, sf01):
         ours += abs(r.forecast - a)
         naive += abs(actual.get((r.store_code, last_week), 0.0) - a)
     assert ours <= naive
+
+
+def test_forecast_follows_the_week_and_ignores_a_single_feast(spark):
+    # Made up for the test: sales rise over the week; one Wednesday is a feast, and the future is far higher.
+    first, cutoff = dt.date(2025, 6, 2), dt.date(2025, 9, 21)
+    days = [first + dt.timedelta(days=i) for i in range(150)]
+    sales = {d: 100.0 * (d.weekday() + 1) for d in days} | {dt.date(2025, 9, 3): 9e6}
+    daily = spark.createDataFrame([("4", d, 1e9 if d > cutoff else v) for d, v in sales.items()] + [("9", first, 5.0)],
+                                  "store_code string, business_date date, gross_sales double")
+    rows = A.store_revenue_forecast(daily, cutoff.isoformat()).collect()
+    assert len(rows) == 28 and {r.store_code for r in rows} == {"4"}
+    assert all(r.forecast == 100.0 * (r.business_date.weekday() + 1) for r in rows)

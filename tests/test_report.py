@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from possum import jobs
-from possum.operators import reference_sql
+from possum.config import PosTables
+from possum.operators import reference_sql, report
 from tests.oracle import assert_same_rows
 
 REPORT_PARTS = ["eligible_bills", "bill_totals", "goods_discount", "customer_discount",
@@ -38,14 +42,18 @@ def test_reconcile_gap_is_zero(spark, sf01):
     assert df.count() == jobs.bill_revenue(spark, sf01).count()
 
 
-def test_vietnamese_order_puts_accented_letters_beside_their_base(spark, sf001):
-    rows = jobs.bill_revenue_vi_order(spark, sf001).select("branch").collect()
-    firsts = []
-    for r in rows:
-        if not firsts or firsts[-1] != r.branch:
-            firsts.append(r.branch)
-    initials = [b.strip()[0] for b in firsts]
-    # Đ sorts with D, before E, under the Vietnamese collation.
-    if "Đ" in initials and "E" in initials:
-        assert max(i for i, c in enumerate(initials) if c == "Đ") < \
-            min(i for i, c in enumerate(initials) if c == "E")
+def test_vietnamese_order_puts_accented_letters_beside_their_base(spark):
+    # Made up for the test, one shift and one bill for each store; the last name is in decomposed Unicode.
+    names = ["Em", "Đà", "Da", "Ân", "An", "Băng", "E\u0302m"]
+    day, codes = dt.datetime(2025, 3, 1, 12), [str(i) for i in (1, 4, 5, 6, 7, 9, 10)]
+    store = spark.createDataFrame([(c, n, 4) for c, n in zip(codes, names)], "code string, name string, trangthai int")
+    shift = spark.createDataFrame([(i, c, day, 4) for i, c in enumerate(codes)], "id bigint, cuahang_id string, date timestamp_ntz, trangthai int")
+    money = [Decimal(5)] * 4
+    bill = spark.createDataFrame(
+        [(i, c, i, 1, day, day, 2, *money, 4) for i, c in enumerate(codes)],
+        "id bigint, cuahang_id string, ca_id bigint, room_id int, start timestamp_ntz, finish timestamp_ntz, guests int, "
+        "sum decimal(19,4), total decimal(19,4), vat decimal(19,4), phuphi decimal(19,4), trangthai int")
+    line = spark.createDataFrame([], "id bigint, bill_id bigint, cuahang_id string, trangthai int")
+    discount = spark.createDataFrame([], "bill_id bigint, cuahang_id string, code1 int, code2 bigint, total decimal(19,4), trangthai int")
+    rows = report.bill_revenue_vi_order(PosTables(store, shift, bill, line, discount)).collect()
+    assert [r.branch for r in rows] == ["An", "Ân", "Băng", "Da", "Đà", "Em", "E\u0302m"]
