@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from possum.llm.storage import keyed_texts, stored
+from possum.llm.storage import as_given, keyed_texts, put_away, stored
 
 SIMILARITY = 0.8
 # Shorter lines ("Yes.", headings) repeat by chance and stay.
@@ -146,11 +146,11 @@ def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY, least_word
     at = _lines(texts).select(*_PLACE, F.xxhash64("line").alias("line_hash"))
     gone = (at.join(kept, "line_hash").where(F.col("place").isNull() | (F.col("place") != F.struct(*_PLACE)))
             .groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_set("pos").alias("_gone")))
-    columns = [F.col(c) for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     lines, removed = F.split("text", "\n"), F.coalesce("_gone", F.array().cast("array<int>"))
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(removed, i)), "\n")
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)), "_mark": F.hash("text")})
+    keyed = put_away(docs, "doc_id", "text").withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)), "_mark": F.hash("text")})
     out = keyed.join(gone, ["_id", "_mark"], "left").select(
-        *columns, F.when(F.size(removed) > 0, rest).otherwise(F.col("text")).alias("text"),
+        "doc_id", "_others", F.when(F.size(removed) > 0, rest).otherwise(F.col("text")).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"), F.size(removed).cast("long").alias("n_removed"))
-    return out.select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")
+    given = [c for name, c in zip(docs.columns, as_given(docs, "doc_id", "text")) if name not in ("n_lines", "n_removed")]
+    return out.select(*given, "n_lines", "n_removed")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from possum.llm.storage import stored
+from possum.llm.storage import as_given, put_away, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Weights of the sources in code-point order, repeating; a null source comes last.
@@ -127,6 +127,10 @@ def _block_uses(small: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return used.groupBy("number", "block").agg(F.array_sort(F.collect_list(F.struct("shard", last.alias("last")))).alias("uses"))
 
 
+_USED = ("doc_id", "text", "source")
+_PLAN = ("size", "source_size", "target", "shards")
+
+
 def plan_mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     """Every document with its part in the mix.
 
@@ -137,6 +141,12 @@ def plan_mix(docs: DataFrame, seed: int = 1) -> DataFrame:
     source of its own. Reruns over the same rows agree. Equal rows are used
     equally often. One row for each source passes the driver.
     """
+    given = [c for name, c in zip(docs.columns, as_given(docs, *_USED)) if name not in _PLAN]
+    return _planned(put_away(docs, *_USED), seed).select(*given, *_PLAN)
+
+
+def _planned(docs: DataFrame, seed: int) -> DataFrame:
+    """:func:`plan_mix` for documents whose other columns are put away."""
     spark = docs.sparkSession
     small = stored(_sized(docs, seed).select("source", "size", "_place"), "mix-sizes")
     totals = {r.source: r for r in small.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("n")).collect()}
@@ -156,12 +166,11 @@ def plan_mix(docs: DataFrame, seed: int = 1) -> DataFrame:
              .withColumn("block", F.pmod("_place", "blocks")).join(uses, ["number", "block"], "left"))
     shards = F.transform(F.filter(F.coalesce("uses", F.expr("CAST(array() AS array<struct<shard:bigint,last:bigint>>)")),
                                   lambda u: F.col("_place") <= u.last), lambda u: u.shard)
-    return dealt.select(*[sized[c] for c in docs.columns if c not in ("size", "source_size", "target", "shards")],
-                        "size", "source_size", "target", shards.alias("shards"))
+    return dealt.select(*[sized[c] for c in docs.columns], "size", "source_size", "target", shards.alias("shards"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row per use, shard by shard in random order."""
-    mixed = plan_mix(docs, seed).withColumn("_shard", F.explode("shards"))
+    mixed = _planned(put_away(docs, *_USED), seed).withColumn("_shard", F.explode("shards"))
     return (mixed.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 1), "doc_id", "text"))
-            .select(*docs.columns))
+            .select(*as_given(docs, *_USED)))

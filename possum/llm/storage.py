@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from possum.plans.workspace import new_run_folder
@@ -27,3 +27,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     """
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"),
                        F.hash("text").alias("mark"), "text")
+
+
+def put_away(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and, in one column ``_others``, all the others, whose names then clash with nothing."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(True).alias("_"), *others).alias("_others"))
+
+
+def as_given(docs: DataFrame, *used: str) -> list[Column]:
+    """The columns of ``docs`` in their order, from a table that :func:`put_away` began."""
+    return [F.col(c) if c in used else F.col("_others")[c].alias(c) for c in docs.columns]
