@@ -5,8 +5,8 @@ similarity of their sets reaches ``least``. This is an exact set-similarity
 join. Words are put in order of rarity, and two sets that match are bound to
 share two neighbouring words near the start of that order (prefix filter). Only
 lines with such a pair in common are compared, if their numbers of words
-(length filter), the pair's places in them (positional filter) and the parities
-of their words by hash (bitmap filter) still allow the wanted similarity.
+(length filter) and the parities of their words by hash (bitmap filter) still
+allow the wanted similarity.
 
 Each line first meets the earliest line of every pair that it has. In a large
 group of near copies that settles nearly all lines at once, and only those
@@ -17,6 +17,8 @@ Everything is built-in DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ SIMILARITY = 0.8
 LEAST_WORDS = 5
 # Words are counted by a hash with so many values; the counts only order the words.
 CELLS = 1 << 14
+# Pairs of words are dealt into so many parts, handled one after another, so that only one part's shuffle takes disk at a time.
+PARTS = 4
 SPACES = r"[\x20\x09-\x0D]+"
 
 _PLACE = ["id", "pos", "mark"]
@@ -39,7 +43,7 @@ def _words(text: Column) -> Column:
 def _rarity(texts: DataFrame) -> Column:
     """An array with a number from 0 to 255 for each hash value, higher for more frequent words."""
     counts = (texts.select(F.explode(F.split("text", SPACES)).alias("word"))
-              .groupBy(F.pmod(F.hash("word"), F.lit(CELLS)).alias("cell")).count().collect())
+              .groupBy(F.hash("word").bitwiseAND(F.lit(CELLS - 1)).alias("cell")).count().collect())
     ranks = [0] * CELLS
     for row in counts:
         ranks[row["cell"]] = min(255, 6 * row["count"].bit_length())
@@ -57,7 +61,9 @@ def _word_sets(texts: DataFrame, least_words: int) -> DataFrame:
 
     def ordered(word: Column) -> Column:
         number = F.hash(word)
-        return F.shiftleft(F.get(rarity, F.pmod(number, F.lit(CELLS))), 32) + number.cast("bigint") + F.lit(2**31)
+        # Numbers that cannot be null are sorted without an object for each.
+        rank = F.coalesce(F.get(rarity, number.bitwiseAND(F.lit(CELLS - 1))), F.lit(0).cast("bigint"))
+        return F.shiftleft(rank, 32) + number.cast("bigint") + F.lit(2**31)
 
     numbers = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), ordered)))
     first = (_lines(texts).groupBy(F.xxhash64("line").alias("line_hash"))
@@ -70,40 +76,55 @@ def _word_sets(texts: DataFrame, least_words: int) -> DataFrame:
             .withColumn("bits", bits))
 
 
-def _pair_keys(sets: DataFrame, least: float) -> DataFrame:
-    """(key, before, i, place, n, bits): the pairs of neighbouring words that a matching line must share one of.
+def _pair_keys(sets: DataFrame, least: float, part: int) -> DataFrame:
+    """(key, place, n, bits): the pairs of neighbouring words that a matching line must share one of.
 
-    ``before`` is the key of the pair one word earlier, null for the first.
+    Only keys of the given part, of ``PARTS``.
     """
     n = F.size("words")
     # At most (1 - least) of the words of two matching lines belong to one line only, and each of
     # these parts two neighbours at most; so twice as many words and two more hold a common pair.
     last = F.least(n, F.ceil(F.lit(2 * (1 - least)) * n + 1e-9).cast("int") + 2)
-
-    def pair(word: Column, i: Column) -> Column:
-        before = F.when(i > 0, F.hash(F.get("words", i - 1), word))
-        return F.struct(F.hash(word, F.get("words", i + 1)).alias("key"), before.alias("before"))
-
-    pairs = F.transform(F.slice("words", 1, F.greatest(last - 1, F.lit(1))), pair)
-    return sets.select("place", n.alias("n"), "bits", F.posexplode(pairs).alias("i", "pair")).select("place", "n", "bits", "i", "pair.*")
+    pairs = F.transform(F.slice("words", 1, F.greatest(last - 1, F.lit(1))), lambda word, i: F.hash(word, F.get("words", i + 1)))
+    wanted = F.filter(pairs, lambda key: F.pmod(key, F.lit(PARTS)) == part)
+    return sets.select("place", n.alias("n"), "bits", F.explode(wanted).alias("key"))
 
 
 def _possible(least: float) -> Column:
-    """Whether sets of n and m words with a common pair at i and j can be similar enough."""
-    n, m, i, j = (F.col(c) for c in ("n", "m", "i", "j"))
-    common = F.least(i, j) + F.least(n - i, m - j) >= F.lit(least / (1 + least)) * (n + m) - 1e-6
-    return common & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= F.lit((1 - least) / (1 + least)) * (n + m) + 1e-6)
+    """Whether sets of n and m words can be similar enough by their sizes and the parities of their words."""
+    n, m = F.col("n"), F.col("m")
+    return ((F.least(n, m) >= F.lit(least) * F.greatest(n, m) - 1e-6)
+            & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= F.lit((1 - least) / (1 + least)) * (n + m) + 1e-6))
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs (place, earlier) whose sets have a similarity of ``least`` or more."""
-    words = sets.select("place", "words")
+    pairs = stored(pairs, "line-candidates")
+    # Few lines are in a pair, so the words of the others are never shuffled.
+    wanted = stored(pairs.select("place").union(pairs.select("earlier")).distinct(), "line-wanted")
+    words = stored(sets.select("place", "words").join(wanted, "place", "left_semi"), "line-words")
     both = (pairs.join(words, "place")
             .join(words.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier"))
     common = F.size(F.array_intersect("words", "others"))
     return both.where(common >= F.lit(least) * (F.size("words") + F.size("others") - common) - 1e-9).select("place", "earlier")
 
 
+def _shared_keys(sets: DataFrame, least: float, part: int) -> DataFrame:
+    """(place, n, bits, key, first): the keys of one part that several lines have, and the earliest line of each."""
+    bucket = Window.partitionBy("key")
+    head = F.min(F.struct("place", F.col("n").alias("m"), F.col("bits").alias("other_bits"))).over(bucket)
+    return stored(_pair_keys(sets, least, part).withColumns({"first": head, "lines": F.count(F.lit(1)).over(bucket)})
+                  .where("lines > 1").drop("lines"), "line-pairs")
+
+
+def _other_pairs(shared: DataFrame, settled: DataFrame, least: float) -> DataFrame:
+    """(place, earlier): lines that are not settled and all possible earlier lines of their keys but the first."""
+    later = shared.where("place > first.place").select("key", "place", "n", "bits")
+    others = later.toDF("key", "earlier", "m", "other_bits")
+    return (later.join(settled, "place", "left_anti").join(others, "key")
+                  .where("earlier < place").where(_possible(least)).select("place", "earlier").distinct())
+
+
 def repeated_lines(texts: DataFrame, least: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """(line_hash, place) of each line that has an equal or similar line, or is its first place.
 
@@ -111,23 +132,15 @@ def repeated_lines(texts: DataFrame, least: float = SIMILARITY, least_words: int
     ``texts`` are those of ``keyed_texts``.
     """
     sets = stored(_word_sets(texts, least_words), "line-sets")
-    bucket = Window.partitionBy("key")
-    head = F.min(F.struct("place", F.col("n").alias("m"), F.col("i").alias("j"), F.col("bits").alias("other_bits"))).over(bucket)
-    shared = stored(_pair_keys(sets, least).withColumns({"first": head, "last": F.max("place").over(bucket)})
-                    .where("first.place < last").drop("last"), "line-pairs")
-    met = shared.where("place > first.place").select(
-        "place", "n", "i", "bits", F.col("first.place").alias("earlier"), "first.m", "first.j", "first.other_bits")
+    parts = [_shared_keys(sets, least, part) for part in range(PARTS)]
+    met = reduce(DataFrame.union, [shared.where("place > first.place").select(
+        "place", "n", "bits", F.col("first.place").alias("earlier"), "first.m", "first.other_bits") for shared in parts])
     settled = stored(_matching(met.where(_possible(least)).select("place", "earlier").distinct(), sets, least)
                      .select("place").distinct(), "line-matches")
-    others = shared.select("key", F.col("place").alias("earlier"), F.col("n").alias("m"), F.col("i").alias("j"),
-                           F.col("bits").alias("other_bits"), F.col("before").alias("other_before"))
-    # Lines that also share the pair before have met there.
-    new = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
-    rest = (shared.where("place > first.place").join(settled, "place", "left_anti").join(others, "key")
-            .where("earlier < place AND earlier > first.place").where(new & _possible(least)).select("place", "earlier").distinct())
+    rest = reduce(DataFrame.union, [stored(_other_pairs(shared, settled, least), "line-others") for shared in parts]).distinct()
     gone = settled.union(_matching(rest, sets, least).select("place").distinct()).withColumn("gone", F.lit(True))
-    return sets.select("line_hash", "place").join(gone, "place", "left").select(
-        "line_hash", F.when(F.col("gone").isNull(), F.col("place")).alias("place"))
+    return stored(sets.select("line_hash", "place").join(gone, "place", "left").select(
+        "line_hash", F.when(F.col("gone").isNull(), F.col("place")).alias("place")), "line-places")
 
 
 def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -144,8 +157,8 @@ def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY, least_word
     texts = keyed_texts(docs).where("text IS NOT NULL")
     kept = repeated_lines(texts, least, least_words)
     at = _lines(texts).select(*_PLACE, F.xxhash64("line").alias("line_hash"))
-    gone = (at.join(kept, "line_hash").where(F.col("place").isNull() | (F.col("place") != F.struct(*_PLACE)))
-            .groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_set("pos").alias("_gone")))
+    gone = stored(at.join(kept, "line_hash").where(F.col("place").isNull() | (F.col("place") != F.struct(*_PLACE)))
+            .groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_set("pos").alias("_gone")), "line-removals")
     lines, removed = F.split("text", "\n"), F.coalesce("_gone", F.array().cast("array<int>"))
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(removed, i)), "\n")
     keyed = put_away(docs, "doc_id", "text").withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)), "_mark": F.hash("text")})

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from possum.llm.line_dedup import remove_repeated_lines
+from possum.llm.line_dedup import PARTS, _pair_keys, remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, place string, n int"
 
@@ -68,3 +68,11 @@ def test_no_rows_and_low_similarity(spark):
     assert removed(spark, []) == []
     with pytest.raises(ValueError):
         removed(spark, [], least=0.5)
+
+
+def test_parts_hold_every_pair_of_words_once(spark):
+    sets = spark.createDataFrame([(i, [i * 100 + k for k in range(30)], 0) for i in range(20)], "place int, words array<int>, bits long")
+    parts = [[r.key for r in _pair_keys(sets, 0.8, part).collect()] for part in range(PARTS)]
+    every = [r.key for r in sets.selectExpr("explode(transform(slice(words, 1, 14), (w, i) -> hash(w, words[i + 1]))) AS key").collect()]
+    assert sorted(key for part in parts for key in part) == sorted(every)
+    assert max(map(len, parts)) < len(every) / 2
