@@ -39,11 +39,11 @@ SIMILARITY = 0.8
 SKETCHES = 16
 # Unlike texts of one template differ in a ninth of their shingles at least; near copies share most of these.
 RARE_SHARES = (1 / 8, 1 / 4, 1 / 2, 1)
-# Shingles are counted by some bits of their hash, in about so many texts; the counts only order the shingles.
+# The shingles of all texts are counted by some bits of their hash; the counts only order the shingles.
 CELL_BITS = 20
-COUNTED_TEXTS = 16384
-# Smaller counts come about by different shingles in one cell.
+# Smaller counts than LEAST_COUNT in each TEXTS_A_COUNT texts come about by different shingles in one cell.
 LEAST_COUNT = 16
+TEXTS_A_COUNT = 16384
 
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -177,10 +177,10 @@ def _counted(size: int):
 
 
 def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
-    """The binary logarithm of the count in each cell, 0 for a small one."""
-    every = max(1, texts.count() // COUNTED_TEXTS)
-    cells = (texts.where(F.pmod("node", F.lit(every)) == 0).select("text").mapInArrow(_counted(size), "cell long, number long")
-             .groupBy("cell").agg(F.sum("number").alias("number")).where(F.col("number") >= LEAST_COUNT).toPandas())
+    """The binary logarithm of the count in each cell over all texts, 0 for a small one."""
+    least = LEAST_COUNT * max(1, texts.count() // TEXTS_A_COUNT)
+    cells = (texts.select("text").mapInArrow(_counted(size), "cell long, number long")
+             .groupBy("cell").agg(F.sum("number").alias("number")).where(F.col("number") >= least).toPandas())
     out = np.zeros(1 << CELL_BITS, dtype=np.uint8)
     out[cells["cell"].to_numpy(dtype=np.int64)] = np.log2(cells["number"].to_numpy(dtype=np.float64))
     return out

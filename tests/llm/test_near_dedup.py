@@ -6,6 +6,7 @@ import random
 import re
 from difflib import SequenceMatcher
 
+from possum.llm import near_dedup
 from possum.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, node string, group_id int"
@@ -75,3 +76,10 @@ def test_odd_rows(spark):
 def test_no_rows(spark):
     assert near_duplicate_groups(table(spark, [])).count() == 0
     assert keep_one_of_each_group(table(spark, [])).count() == 0
+
+
+def test_shingles_of_all_texts_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TEXTS_A_COUNT", 20)
+    texts = spark.createDataFrame([(i, f"one two three four five own{i}") for i in range(40)], "node long, text string")
+    found = near_dedup._frequencies(texts, 5)
+    assert found.max() == 5 and (found > 0).sum() == 1    # 40 texts share one shingle: 2**5 <= 40
