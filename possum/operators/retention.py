@@ -54,7 +54,6 @@ def customer_return_prediction(bill: DataFrame, cutoff: dt.date, days: int = RET
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     visits = _visits(bill, status).where(F.col("start").cast("date") <= F.lit(cutoff)).select("khachhang_id", "start")
     before = cutoff - dt.timedelta(days=days)
@@ -66,5 +65,6 @@ def customer_return_prediction(bill: DataFrame, cutoff: dt.date, days: int = RET
     if share is None or share in (0.0, 1.0):
         return now.select("khachhang_id", F.lit(share or 0.0).alias("probability"))
     model = LogisticRegression(labelCol="came", regParam=1e-3).fit(vectors.transform(known))
-    return model.transform(vectors.transform(now)).select(
-        "khachhang_id", vector_to_array("probability")[1].alias("probability"))
+    # Stated as an expression, so that the result needs no function of the fitted model in its tasks.
+    score = sum((F.lit(float(w)) * F.col(c) for c, w in zip(_FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return now.select("khachhang_id", (1 / (1 + F.exp(-score))).alias("probability"))

@@ -76,3 +76,8 @@ def test_predicted_returns_beat_the_base_share(spark, sf01):
     early = bill.where(F.col("start").cast("date") <= F.lit(cutoff))
     assert {r.khachhang_id: r.probability for r in retention.customer_return_prediction(early, cutoff).collect()} == pytest.approx(found)
     assert retention.customer_return_prediction(bill.limit(0), cutoff).count() == 0
+
+
+def test_predictions_need_no_function_of_the_model(spark, sf01):
+    found = customers.customer_return_prediction(spark, sf01)
+    assert "UDF" not in found._jdf.queryExecution().optimizedPlan().toString()
