@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from possum.config import CUSTOMER_DISCOUNT, INVOICE_DISCOUNT, VALID_STATUS
 from possum.functions.timefns import micros_between, ntz_literal
 from possum.operators.report import MONEY
+from possum.plans.workspace import dealt
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
@@ -146,9 +147,8 @@ def bill_time_anomalies(bill: DataFrame) -> DataFrame:
 
 def bill_subtotal_check(bill: DataFrame, line: DataFrame) -> DataFrame:
     """Bills whose recorded subtotal differs from the sum of their valid lines."""
-    lines = (line.where(F.col("trangthai") == VALID_STATUS)
-             .select("id", "bill_id", "cuahang_id", "thanhtien")
-             .repartition("bill_id", "cuahang_id")
+    lines = line.where(F.col("trangthai") == VALID_STATUS).select("id", "bill_id", "cuahang_id", "thanhtien")
+    lines = (dealt(lines, line.count(), "bill_id", "cuahang_id")
              .dropDuplicates(["bill_id", "cuahang_id", "id"])
              .groupBy("bill_id", "cuahang_id")
              .agg(F.sum("thanhtien").alias("_lines")))
