@@ -14,6 +14,9 @@ from possum.config import VALID_STATUS
 from possum.functions.text import email_key, phone_key
 from possum.plans.workspace import checkpointed as _cut
 
+# Ranks of so many products, 16 bytes each, fit into every task.
+BROADCAST_PRODUCTS = 500_000
+
 
 def connected_min_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
@@ -71,19 +74,18 @@ def product_affinity_rank(line: DataFrame, damping: float = 0.85, tol: float = 1
     pairs are never listed: with x_i = rank_i / W_i (W_i = sum of i's weights
     = sum over its bills of (products in the bill - 1)), the rank flowing
     into j is the sum over j's bills of (S_b - x_j), where S_b is the sum of
-    x over the bill's products. So every round is two aggregates over the
-    (bill, product) incidence table. Products with no partner spread their
-    rank evenly over all products. Each round shrinks the change by
-    ``damping`` at least, so the ranks settle to ``tol``, whatever the table.
+    x over the bill's products. Bills with the same products are one basket
+    with a count, and a round shuffles one row for each different basket.
+    Products with no partner spread their rank evenly over all products. Each
+    round shrinks the change by ``damping`` at least, so the ranks settle to
+    ``tol``, whatever the table.
     """
-    incidence = (line.where((F.col("trangthai") == status) & F.col("hanghoa_id").isNotNull())
-                 .select("bill_id", F.col("hanghoa_id").alias("node")).distinct())
-    incidence = _cut(incidence)
-    bill_size = incidence.groupBy("bill_id").agg(F.count(F.lit(1)).alias("size"))
-    nodes = _cut(incidence.join(bill_size, "bill_id")
+    sold = line.where((F.col("trangthai") == status) & F.col("hanghoa_id").isNotNull() & F.col("bill_id").isNotNull())
+    baskets = _cut(sold.groupBy("bill_id").agg(F.array_sort(F.collect_set("hanghoa_id")).alias("products"))
+                   .groupBy("products").agg(F.count(F.lit(1)).alias("times")))
+    nodes = _cut(baskets.select(F.explode("products").alias("node"), "times", (F.size("products") - 1).alias("others"))
                  .groupBy("node")
-                 .agg(F.count(F.lit(1)).alias("bills"),
-                      F.sum(F.col("size") - 1).alias("weight")))
+                 .agg(F.sum("times").alias("bills"), F.sum(F.col("times") * F.col("others")).alias("weight")))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("hanghoa_id"), F.lit(0.0).alias("rank"), "bills")
@@ -93,9 +95,11 @@ def product_affinity_rank(line: DataFrame, damping: float = 0.85, tol: float = 1
              .select("node", "bills", "weight", "rank",
                      F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).alias("x")))
         dangling = x.agg(F.sum(F.when(F.col("weight") == 0, F.col("rank")))).first()[0] or 0.0
-        per_bill = (incidence.join(x.select("node", "x"), "node")
-                    .groupBy("bill_id").agg(F.sum(F.coalesce("x", F.lit(0.0))).alias("s")))
-        inflow = (incidence.join(per_bill, "bill_id")
+        given = x.select("node", F.coalesce("x", F.lit(0.0)).alias("x"))
+        per_basket = (baskets.withColumn("node", F.explode("products"))
+                      .join(F.broadcast(given) if n <= BROADCAST_PRODUCTS else given, "node")
+                      .groupBy("products", "times").agg(F.sum("x").alias("s")))
+        inflow = (per_basket.select(F.explode("products").alias("node"), (F.col("times") * F.col("s")).alias("s"))
                   .groupBy("node").agg(F.sum("s").alias("s_sum")))
         spread = (1 - damping) / n + damping * dangling / n
         new = (x.join(inflow, "node", "left")

@@ -103,6 +103,15 @@ def test_pagerank_equals_brute_force(spark, sf001):
         assert got[k] == pytest.approx(v, abs=1e-8)
 
 
+def test_bills_with_equal_products_are_ranked_as_one_row(spark, monkeypatch):
+    kept, cut = [], G._cut
+    monkeypatch.setattr(G, "_cut", lambda df: kept.append(cut(df)) or kept[-1])
+    lines = spark.range(300).selectExpr("id % 100 AS bill_id", "id % 100 % 2 + id DIV 100 AS hanghoa_id", "4 AS trangthai")
+    ranks = {r.hanghoa_id: r.bills for r in G.product_affinity_rank(lines).collect()}
+    assert ranks == {0: 50, 1: 100, 2: 100, 3: 50}
+    assert max(df.count() for df in kept[:3]) <= 4
+
+
 def test_kmeans_assigns_each_customer_to_its_nearest_centre(spark, sf01):
     from possum.operators import customers as C
 
