@@ -33,8 +33,8 @@ class ResyncResult:
 
 
 def _row_digest(columns: list[str]) -> F.Column:
-    """A digest of all values, exact for text, in which a NULL differs from any value."""
-    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    """A digest of all values, exact for text, in which a NULL differs from any value. As bytes it is half as long as in hexadecimal."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))
 
 
 def compare_by_key(raw: DataFrame, source: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -11,7 +11,7 @@ from possum.config import TableSpec
 from possum.jobs import load as jobs
 from possum.operators import load as L
 from possum.operators import reference_sql
-from possum.operators.resync import resync_table
+from possum.operators.resync import _row_digest, resync_table
 from tests.oracle import assert_same_rows
 
 WITH_SQL = ["extract_full", "extract_incremental", "extract_with_lookback", "load_stamp",
@@ -194,3 +194,9 @@ def test_upsert_on_a_composite_key_keeps_the_target_column_order(spark):
     assert merged.columns == target.columns
     assert sorted((r.v, r.id, r.store) for r in merged.collect()) == [
         ("w", 2, "s"), ("y", 1, "t"), ("z", 1, "s")]
+
+
+def test_rows_are_compared_by_digests_of_32_bytes(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, 'a'), (1, NULL), (1, 'A') AS t(id, name)")
+    digests = [bytes(r[0]) for r in rows.select(_row_digest(["id", "name"])).collect()]
+    assert len(set(digests)) == 3 and {len(d) for d in digests} == {32}
