@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,8 @@ import pytest
 from possum import jobs
 from possum.config import PosTables
 from possum.operators import reference_sql, report
+from possum.plans import workspace
+from possum.sources import read_pos_tables
 from tests.oracle import assert_same_rows
 
 REPORT_PARTS = ["eligible_bills", "bill_totals", "goods_discount", "customer_discount",
@@ -57,3 +60,11 @@ def test_vietnamese_order_puts_accented_letters_beside_their_base(spark):
     discount = spark.createDataFrame([], "bill_id bigint, cuahang_id string, code1 int, code2 bigint, total decimal(19,4), trangthai int")
     rows = report.bill_revenue_vi_order(PosTables(store, shift, bill, line, discount)).collect()
     assert [r.branch for r in rows] == ["An", "Ân", "Băng", "Da", "Đà", "Em", "E\u0302m"]
+
+
+def test_gap_between_reports_gets_more_parts_for_more_bills(spark, sf001, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_A_PART", 100)
+    t = read_pos_tables(spark, sf001)
+    parts = -(-report.HELD * t.bill.count() // 100)
+    plan = report.revenue_gap_explained(t, t)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(rf"hashpartitioning\(store_code#\d+, bill_id#\d+L?, {parts}\)", plan)) == 4
