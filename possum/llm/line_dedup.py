@@ -22,13 +22,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from possum.llm.storage import as_given, keyed_texts, put_away, stored
+from possum.llm.storage import as_given, keyed_texts, only_result_stays, put_away, stored
 
 SIMILARITY = 0.8
 # Shorter lines ("Yes.", headings) repeat by chance and stay.
 LEAST_WORDS = 5
-# Words are counted by a hash with so many values; the counts only order the words.
-CELLS = 1 << 14
+# Words are counted by a hash with so many values; the counts only order the words. With fewer values than a
+# corpus has words, rare words look as frequent as others, and many more lines seem to share a rare pair.
+CELLS = 1 << 17
 # Pairs of words are dealt into so many parts, handled one after another, so that only one part's shuffle takes disk at a time.
 PARTS = 4
 SPACES = r"[\x20\x09-\x0D]+"
@@ -97,8 +98,9 @@ def _possible(least: float) -> Column:
             & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= F.lit((1 - least) / (1 + least)) * (n + m) + 1e-6))
 
 
+@only_result_stays
 def _matching(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (place, earlier) whose sets have a similarity of ``least`` or more."""
+    """The different places in ``pairs`` (place, earlier) whose sets have a similarity of ``least`` or more."""
     pairs = stored(pairs, "line-candidates")
     # Few lines are in a pair, so the words of the others are never shuffled.
     wanted = stored(pairs.select("place").union(pairs.select("earlier")).distinct(), "line-wanted")
@@ -106,7 +108,8 @@ def _matching(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     both = (pairs.join(words, "place")
             .join(words.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier"))
     common = F.size(F.array_intersect("words", "others"))
-    return both.where(common >= F.lit(least) * (F.size("words") + F.size("others") - common) - 1e-9).select("place", "earlier")
+    similar = both.where(common >= F.lit(least) * (F.size("words") + F.size("others") - common) - 1e-9)
+    return stored(similar.select("place").distinct(), "line-matches")
 
 
 def _shared_keys(sets: DataFrame, least: float, part: int) -> DataFrame:
@@ -125,6 +128,7 @@ def _other_pairs(shared: DataFrame, settled: DataFrame, least: float) -> DataFra
                   .where("earlier < place").where(_possible(least)).select("place", "earlier").distinct())
 
 
+@only_result_stays
 def repeated_lines(texts: DataFrame, least: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """(line_hash, place) of each line that has an equal or similar line, or is its first place.
 
@@ -135,14 +139,22 @@ def repeated_lines(texts: DataFrame, least: float = SIMILARITY, least_words: int
     parts = [_shared_keys(sets, least, part) for part in range(PARTS)]
     met = reduce(DataFrame.union, [shared.where("place > first.place").select(
         "place", "n", "bits", F.col("first.place").alias("earlier"), "first.m", "first.other_bits") for shared in parts])
-    settled = stored(_matching(met.where(_possible(least)).select("place", "earlier").distinct(), sets, least)
-                     .select("place").distinct(), "line-matches")
+    settled = _matching(met.where(_possible(least)).select("place", "earlier").distinct(), sets, least)
     rest = reduce(DataFrame.union, [stored(_other_pairs(shared, settled, least), "line-others") for shared in parts]).distinct()
-    gone = settled.union(_matching(rest, sets, least).select("place").distinct()).withColumn("gone", F.lit(True))
+    gone = settled.union(_matching(rest, sets, least)).withColumn("gone", F.lit(True))
     return stored(sets.select("line_hash", "place").join(gone, "place", "left").select(
         "line_hash", F.when(F.col("gone").isNull(), F.col("place")).alias("place")), "line-places")
 
 
+@only_result_stays
+def _removals(texts: DataFrame, least: float, least_words: int) -> DataFrame:
+    """(_id, _mark, _gone): the positions of the lines that each text loses."""
+    kept = repeated_lines(texts, least, least_words)
+    at = _lines(texts).select(*_PLACE, F.xxhash64("line").alias("line_hash"))
+    return stored(at.join(kept, "line_hash").where(F.col("place").isNull() | (F.col("place") != F.struct(*_PLACE)))
+                  .groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_set("pos").alias("_gone")), "line-removals")
+
+
 def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the lines that match an earlier line of the corpus.
 
@@ -154,11 +166,7 @@ def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY, least_word
     """
     if not 0.75 <= least <= 1:
         raise ValueError("least must lie between 0.75 and 1, where a common pair of words is certain")
-    texts = keyed_texts(docs).where("text IS NOT NULL")
-    kept = repeated_lines(texts, least, least_words)
-    at = _lines(texts).select(*_PLACE, F.xxhash64("line").alias("line_hash"))
-    gone = stored(at.join(kept, "line_hash").where(F.col("place").isNull() | (F.col("place") != F.struct(*_PLACE)))
-            .groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_set("pos").alias("_gone")), "line-removals")
+    gone = _removals(keyed_texts(docs).where("text IS NOT NULL"), least, least_words)
     lines, removed = F.split("text", "\n"), F.coalesce("_gone", F.array().cast("array<int>"))
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(removed, i)), "\n")
     keyed = put_away(docs, "doc_id", "text").withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)), "_mark": F.hash("text")})

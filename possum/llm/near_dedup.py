@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from possum.llm.storage import as_given, put_away, stored
+from possum.llm.storage import as_given, put_away, only_result_stays, stored
 from possum.llm.words import Words, chained, mix, slices
 
 SHINGLE_WORDS = 5
@@ -278,6 +278,7 @@ def _rooted(pairs: DataFrame) -> DataFrame:
             return roots
 
 
+@only_result_stays
 def _groups(docs: DataFrame, size: int, least: float, count: int) -> DataFrame:
     """(node, group_key, group_node): for each text, the smallest doc key of its group and that document's text."""
     roots = _rooted(near_copies(docs, size, least, count))
@@ -285,7 +286,8 @@ def _groups(docs: DataFrame, size: int, least: float, count: int) -> DataFrame:
              .groupBy("node").agg(F.min("id").alias("id"))
              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     heads = texts.groupBy("root").agg(F.min(F.struct("id", "node")).alias("head"))
-    return texts.join(heads, "root").select("node", F.col("head.id").alias("group_key"), F.col("head.node").alias("group_node"))
+    return stored(texts.join(heads, "root").select("node", F.col("head.id").alias("group_key"), F.col("head.node").alias("group_node")),
+                  "near-groups")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, least: float = SIMILARITY,
