@@ -157,9 +157,11 @@ def _planned(docs: DataFrame, seed: int) -> DataFrame:
         passes = int(target / words + 1e-9) if words else 0
         rows.append((name, words, target, number, -(-max(words * BLOCK_DOCUMENTS, totals[name].n * BLOCK_WORDS)
                                                     // (BLOCK_WORDS * BLOCK_DOCUMENTS)), passes, max(0.0, target - passes * words)))
-    sources = spark.createDataFrame(rows, "source string, source_size long, target double, number int, blocks long, "
-                                          "passes int, lacking double")
-    uses = _block_uses(small, sources, seed)
+    # One row a source, sent to the texts, so that no text is shuffled by its source.
+    sources = F.broadcast(spark.createDataFrame(rows, "source string, source_size long, target double, number int, blocks long, "
+                                                      "passes int, lacking double"))
+    # One row a block: read back from files, Spark knows how small it is and sends it to the texts, not the texts to it.
+    uses = stored(_block_uses(small, sources, seed), "mix-uses")
     sized = _sized(docs, seed)
     known = sources.select(F.col("source").alias("_source"), "source_size", "target", "number", "blocks")
     dealt = (sized.join(known, sized.source.eqNullSafe(known._source))
