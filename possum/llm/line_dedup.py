@@ -8,9 +8,11 @@ lines with such a pair in common are compared, if their numbers of words
 (length filter) and the parities of their words by hash (bitmap filter) still
 allow the wanted similarity.
 
-Each line first meets the earliest line of every pair that it has. In a large
-group of near copies that settles nearly all lines at once, and only those
-without a match meet the other lines of their pairs.
+One earlier line that matches is enough for a line to go. So lines are never
+joined into pairs: a semi-join asks for each line whether the lines that share a
+pair of words hold a match, and stops at the first. Large groups of near copies
+then make no more rows than they have lines. Lines that the first part of the
+pairs settles are not looked up again in the others.
 
 Everything is built-in DataFrame functions.
 """
@@ -34,7 +36,7 @@ CELLS = 1 << 17
 PARTS = 4
 SPACES = r"[\x20\x09-\x0D]+"
 
-_PLACE = ["id", "pos", "mark"]
+_PLACE = ["id", "at"]
 
 
 def _words(text: Column) -> Column:
@@ -52,8 +54,9 @@ def _rarity(texts: DataFrame) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """(id, mark, pos, line) of each line of each text."""
-    return texts.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    """(id, at, line) of each line of each text; ``at`` holds the position in its upper half and the text's mark in its lower."""
+    lines = texts.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    return lines.select("id", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("mark") + F.lit(2**31)).alias("at"), "line")
 
 
 def _word_sets(texts: DataFrame, least_words: int) -> DataFrame:
@@ -98,50 +101,59 @@ def _possible(least: float) -> Column:
             & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= F.lit((1 - least) / (1 + least)) * (n + m) + 1e-6))
 
 
+def _others(members: DataFrame) -> DataFrame:
+    """``members`` under the names that they have as the earlier lines of a comparison."""
+    names = {"key": "other_key", "id": "other_id", "at": "other_at", "n": "m", "bits": "other_bits", "words": "other_words"}
+    return members.select(*[F.col(c).alias(names[c]) for c in members.columns])
+
+
+def _earlier(least: float) -> Column:
+    """Whether the other line of a key comes earlier and may be similar enough."""
+    return ((F.col("key") == F.col("other_key")) & _possible(least)
+            & ((F.col("other_id") < F.col("id")) | ((F.col("other_id") == F.col("id")) & (F.col("other_at") < F.col("at")))))
+
+
+@only_result_stays
+def _members(sets: DataFrame, gone: DataFrame, least: float, part: int) -> DataFrame:
+    """(key, id, at, n, bits) of one part: lines that are not yet ``gone`` and may match an earlier line of the key, and all that may match those."""
+    keys = _pair_keys(sets, least, part).select("key", "place.id", "place.at", "n", "bits")
+    shared = stored(keys.withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("lines > 1").drop("lines"), "line-pairs")
+    hopeful = stored(shared.join(gone, _PLACE, "left_anti").join(_others(shared), _earlier(least), "left_semi"), "line-hopeful")
+    return stored(shared.join(_others(hopeful), (F.col("key") == F.col("other_key")) & _possible(least), "left_semi"), "line-members")
+
+
+@only_result_stays
+def _similar(members: DataFrame, words: DataFrame, gone: DataFrame, least: float) -> DataFrame:
+    """(id, at) of the lines, not yet ``gone``, that have a similarity of ``least`` or more to an earlier line of a common key."""
+    members = stored(members.join(words, _PLACE), "line-compared")
+    similar = F.size(F.array_intersect("words", "other_words")) >= F.lit(least / (1 + least)) * (F.col("n") + F.col("m")) - 1e-9
+    found = members.join(gone, _PLACE, "left_anti").join(_others(members), _earlier(least) & similar, "left_semi")
+    return stored(found.select(*_PLACE).distinct(), "line-matches")
+
+
 @only_result_stays
-def _matching(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The different places in ``pairs`` (place, earlier) whose sets have a similarity of ``least`` or more."""
-    pairs = stored(pairs, "line-candidates")
-    # Few lines are in a pair, so the words of the others are never shuffled.
-    wanted = stored(pairs.select("place").union(pairs.select("earlier")).distinct(), "line-wanted")
-    words = stored(sets.select("place", "words").join(wanted, "place", "left_semi"), "line-words")
-    both = (pairs.join(words, "place")
-            .join(words.select(F.col("place").alias("earlier"), F.col("words").alias("others")), "earlier"))
-    common = F.size(F.array_intersect("words", "others"))
-    similar = both.where(common >= F.lit(least) * (F.size("words") + F.size("others") - common) - 1e-9)
-    return stored(similar.select("place").distinct(), "line-matches")
-
-
-def _shared_keys(sets: DataFrame, least: float, part: int) -> DataFrame:
-    """(place, n, bits, key, first): the keys of one part that several lines have, and the earliest line of each."""
-    bucket = Window.partitionBy("key")
-    head = F.min(F.struct("place", F.col("n").alias("m"), F.col("bits").alias("other_bits"))).over(bucket)
-    return stored(_pair_keys(sets, least, part).withColumns({"first": head, "lines": F.count(F.lit(1)).over(bucket)})
-                  .where("lines > 1").drop("lines"), "line-pairs")
-
-
-def _other_pairs(shared: DataFrame, settled: DataFrame, least: float) -> DataFrame:
-    """(place, earlier): lines that are not settled and all possible earlier lines of their keys but the first."""
-    later = shared.where("place > first.place").select("key", "place", "n", "bits")
-    others = later.toDF("key", "earlier", "m", "other_bits")
-    return (later.join(settled, "place", "left_anti").join(others, "key")
-                  .where("earlier < place").where(_possible(least)).select("place", "earlier").distinct())
+def _matched(parts: list[DataFrame], sets: DataFrame, gone: DataFrame, least: float) -> DataFrame:
+    """``gone`` and the lines that match an earlier one in any of ``parts``, looked up one after another."""
+    # Few lines are members, so the words of the others are left out.
+    wanted = stored(reduce(DataFrame.union, parts).select(*_PLACE).distinct(), "line-wanted")
+    words = stored(sets.select("place.id", "place.at", "words").join(wanted, _PLACE, "left_semi"), "line-words")
+    for members in parts:
+        gone = gone.union(_similar(members, words, gone, least))
+    return stored(gone, "line-gone")
 
 
 @only_result_stays
 def repeated_lines(texts: DataFrame, least: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
-    """(line_hash, place) of each line that has an equal or similar line, or is its first place.
+    """(line_hash, place) of each different line with ``least_words`` words or more.
 
     ``place`` is the only place where the line stays, null if it stays nowhere.
     ``texts`` are those of ``keyed_texts``.
     """
     sets = stored(_word_sets(texts, least_words), "line-sets")
-    parts = [_shared_keys(sets, least, part) for part in range(PARTS)]
-    met = reduce(DataFrame.union, [shared.where("place > first.place").select(
-        "place", "n", "bits", F.col("first.place").alias("earlier"), "first.m", "first.other_bits") for shared in parts])
-    settled = _matching(met.where(_possible(least)).select("place", "earlier").distinct(), sets, least)
-    rest = reduce(DataFrame.union, [stored(_other_pairs(shared, settled, least), "line-others") for shared in parts]).distinct()
-    gone = settled.union(_matching(rest, sets, least)).withColumn("gone", F.lit(True))
+    gone = sets.select("place.*").where(F.lit(False))
+    for parts in ([0], range(1, PARTS)):
+        gone = _matched([_members(sets, gone, least, part) for part in parts], sets, gone, least)
+    gone = gone.select(F.struct(*_PLACE).alias("place"), F.lit(True).alias("gone"))
     return stored(sets.select("line_hash", "place").join(gone, "place", "left").select(
         "line_hash", F.when(F.col("gone").isNull(), F.col("place")).alias("place")), "line-places")
 
@@ -151,8 +163,10 @@ def _removals(texts: DataFrame, least: float, least_words: int) -> DataFrame:
     """(_id, _mark, _gone): the positions of the lines that each text loses."""
     kept = repeated_lines(texts, least, least_words)
     at = _lines(texts).select(*_PLACE, F.xxhash64("line").alias("line_hash"))
+    mark = (F.col("at").bitwiseAND(F.lit(2**32 - 1)) - F.lit(2**31)).cast("int")
     return stored(at.join(kept, "line_hash").where(F.col("place").isNull() | (F.col("place") != F.struct(*_PLACE)))
-                  .groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(F.collect_set("pos").alias("_gone")), "line-removals")
+                  .groupBy(F.col("id").alias("_id"), mark.alias("_mark"))
+                  .agg(F.collect_set(F.shiftright("at", 32).cast("int")).alias("_gone")), "line-removals")
 
 
 def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:

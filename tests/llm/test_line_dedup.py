@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from possum.llm.line_dedup import PARTS, _pair_keys, remove_repeated_lines
+from possum.llm.line_dedup import PARTS, _members, _pair_keys, remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, place string, n int"
 
@@ -76,3 +76,10 @@ def test_parts_hold_every_pair_of_words_once(spark):
     every = [r.key for r in sets.selectExpr("explode(transform(slice(words, 1, 14), (w, i) -> hash(w, words[i + 1]))) AS key").collect()]
     assert sorted(key for part in parts for key in part) == sorted(every)
     assert max(map(len, parts)) < len(every) / 2
+
+
+def test_like_lines_make_no_more_rows_than_they_have_pairs_of_words(spark):
+    sets = spark.createDataFrame([((i, 0), list(range(30)), 0) for i in range(50)], "place struct<id:long,at:long>, words array<int>, bits long")
+    none = sets.select("place.*").limit(0)
+    rows = sum(_members(sets, none, 0.8, part).count() for part in range(PARTS))
+    assert rows == sum(_pair_keys(sets, 0.8, part).count() for part in range(PARTS)) == 50 * 14
